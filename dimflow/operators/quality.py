@@ -58,32 +58,60 @@ def check_flag_values(df: DataFrame, spec: DimensionSpec) -> DataFrame:
     return _one(BAD_FLAG, df.agg(F.count(F.when(~F.coalesce(ok, F.lit(False)), 1)).alias("v")))
 
 
+def check_metrics(df: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """One row with the violations of every check, plus row totals.
+
+    Columns: one per check name, ``rows``, ``current_rows`` and ``max_key``.
+    A single job computes it: one scan aggregates the row-level checks and
+    totals, and two small partial aggregations count repeated surrogate keys
+    and keys with several current rows.
+    """
+    nulls = F.lit(False)
+    for k in spec.key:
+        nulls = nulls | F.col(k).isNull()
+    flag_ok = F.coalesce(F.col(spec.flag).isin(spec.current_value, spec.closed_value), F.lit(False))
+    is_cur = F.col(spec.flag) == F.lit(spec.current_value)
+    totals = df.agg(
+        F.count(F.when(nulls, 1)).alias(NULL_KEY),
+        F.count(F.when(~flag_ok, 1)).alias(BAD_FLAG),
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(is_cur, 1)).alias("current_rows"),
+        F.max(spec.surrogate_key).alias("max_key"),
+    )
+    dup = (df.groupBy(spec.surrogate_key).agg(F.count(F.lit(1)).alias("n"))
+           .agg(F.count(F.when(F.col("n") > 1, 1)).alias(DUPLICATE_SK)))
+    multi = (df.where(is_cur).groupBy(*spec.key).agg(F.count(F.lit(1)).alias("n"))
+             .agg(F.count(F.when(F.col("n") > 1, 1)).alias(MULTIPLE_CURRENT)))
+    return totals.crossJoin(dup).crossJoin(multi)
+
+
 def check_report(df: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Four rows in check order: check_name, violations, passed."""
-    parts = [check_not_null(df, spec), check_unique(df, spec),
-             check_single_current(df, spec), check_flag_values(df, spec)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    order = F.array(*[F.lit(c) for c in CHECK_ORDER])
-    return (out.withColumn("passed", F.col("violations") == 0)
-            .withColumn("__o", F.array_position(order, F.col("check_name")))
-            .orderBy("__o").drop("__o"))
-
+    m = check_metrics(df, spec)
+    entries = F.array(*[F.struct(F.lit(i).alias("o"), F.lit(c).alias("check_name"),
+                                 F.col(c).cast("long").alias("violations"))
+                        for i, c in enumerate(CHECK_ORDER)])
+    return (m.select(F.inline(entries)).orderBy("o")
+            .select("check_name", "violations", (F.col("violations") == 0).alias("passed")))
 
-def quality_gate(df: DataFrame, spec: DimensionSpec) -> list[tuple[str, int]]:
-    """Compute every check in one job; raise on the first failure in check order.
 
-    Only the four (check, count) pairs reach the driver.
-    """
-    rows = {r["check_name"]: int(r["violations"]) for r in check_report(df, spec).collect()}
-    result = [(c, rows[c]) for c in CHECK_ORDER]
+def raise_on_failure(metrics: dict) -> list[tuple[str, int]]:
+    """Raise ``QualityGateError`` for the first failing check in check order."""
+    result = [(c, int(metrics[c])) for c in CHECK_ORDER]
     for check, violations in result:
         if violations:
             raise QualityGateError(check, violations)
     return result
 
 
+def quality_gate(df: DataFrame, spec: DimensionSpec) -> list[tuple[str, int]]:
+    """Compute every check in one job; raise on the first failure in check order.
+
+    Only one row of counts reaches the driver.
+    """
+    return raise_on_failure(check_metrics(df, spec).collect()[0].asDict())
+
+
 class ReconciliationError(RuntimeError):
     pass
 

@@ -108,7 +108,9 @@ def attribute_change_log(dim: DataFrame, spec: DimensionSpec,
 
 def attribute_change_counts(log: DataFrame) -> DataFrame:
     """Changes per UTC calendar month of ``changed_at`` and column."""
-    month = F.trunc(F.to_date(F.from_utc_timestamp(F.col("changed_at"), "UTC")), "month")
+    day = F.date_from_unix_date(
+        F.floor(F.unix_micros(F.col("changed_at")) / F.lit(86_400_000_000)).cast("int"))
+    month = F.trunc(day, "month")
     return (log.groupBy(month.alias("month"), "column_name")
             .agg(F.count(F.lit(1)).cast("long").alias("changes")))
 

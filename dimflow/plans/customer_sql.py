@@ -496,10 +496,10 @@ REPLAY_DELIVERIES_IN_ORDER = _history_sql("TRUE", True) + f""",
 first_open AS (SELECT cust_id, min(run_ts) AS t FROM opened GROUP BY cust_id)
 SELECT d.customer_sk, d.cust_id, d.first_name, d.last_name, d.email, d.phone, d.address, d.city,
        d.state, d.postal_code, d.country_name, d.region,
-       CASE WHEN d.current_flag = 'Y' AND f.t IS NOT NULL THEN 'N' ELSE d.current_flag END,
+       CASE WHEN d.current_flag = 'Y' AND f.t IS NOT NULL THEN 'N' ELSE d.current_flag END AS current_flag,
        d.valid_from,
-       CASE WHEN d.current_flag = 'Y' AND f.t IS NOT NULL THEN f.t ELSE d.valid_to END,
-       CASE WHEN d.current_flag = 'Y' AND f.t IS NOT NULL THEN f.t ELSE d.load_date END,
+       CASE WHEN d.current_flag = 'Y' AND f.t IS NOT NULL THEN f.t ELSE d.valid_to END AS valid_to,
+       CASE WHEN d.current_flag = 'Y' AND f.t IS NOT NULL THEN f.t ELSE d.load_date END AS load_date,
        d.updated_at
 FROM customer_dim d LEFT JOIN first_open f ON d.cust_id = f.cust_id
 UNION ALL

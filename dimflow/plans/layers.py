@@ -19,7 +19,7 @@ from dimflow.functions.time import as_utc
 from dimflow.operators.clean import (
     build_silver, check_unique_codes, clean_lookup, customer_rules, split_valid, validate_records,
 )
-from dimflow.operators.quality import ReconciliationError, quality_gate
+from dimflow.operators.quality import ReconciliationError, check_metrics, raise_on_failure
 from dimflow.operators.scd2 import initial_load, scd2_merge
 from dimflow.operators.tracking import last_key_value, tracker_record
 from dimflow.sources.files import path_exists, read_table
@@ -129,15 +129,13 @@ def gold_load(spark: SparkSession, silver: DataFrame, store: DimensionStore, run
     merge = None
     if dim is None:
         merged = initial_load(silver, spec, run_ts)
-        before = 0
     else:
         last_key = last_key_value(tracker, dim, spec, spark)
         merge = scd2_merge(dim, silver, spec, run_ts, last_key)
         merged = merge.dimension
-        before = None
     try:
-        quality_gate(merged, spec)
         counts = _counts(merged, silver, dim, merge, spec)
+        raise_on_failure(counts)
         if merge is not None and not (counts["source_balanced"] and counts["target_balanced"]):
             raise ReconciliationError(f"merge does not balance: {counts}")
         run_number = store.next_run_number(spark)
@@ -151,25 +149,23 @@ def gold_load(spark: SparkSession, silver: DataFrame, store: DimensionStore, run
     record = tracker_record(silver, spec, run_ts, counts["last_surrogate_id"])
     store.commit(spark, run_number, record, path, batch_id)
     counts.update(run_number=run_number, dimension_path=path)
-    if before == 0:
-        counts["before_rows"] = 0
     return counts
 
 
 def _counts(merged: DataFrame, silver: DataFrame, dim: DataFrame | None, merge,
             spec: DimensionSpec) -> dict:
-    """Counts of a load in one job: source, before, after, split by outcome."""
-    after = merged.agg(F.count(F.lit(1)).alias("after_rows"),
-                       F.coalesce(F.max(spec.surrogate_key), F.lit(0)).alias("last_surrogate_id"))
-    src = silver.agg(F.count(F.lit(1)).alias("source_rows"))
-    parts = after.crossJoin(src)
+    """Gate violations and load counts of a merged dimension, from one job."""
+    parts = check_metrics(merged, spec).crossJoin(
+        silver.agg(F.count(F.lit(1)).alias("source_rows")))
     if merge is not None:
         parts = parts.crossJoin(merge.stats()).crossJoin(
             dim.agg(F.count(F.lit(1)).alias("before_rows")))
     row = parts.collect()[0].asDict()
     if merge is None:
         row.update(new_rows=row["source_rows"], changed_rows=0, unchanged_rows=0, before_rows=0)
-    row = {k: int(v) for k, v in row.items()}
+    row = {k: int(v or 0) for k, v in row.items()}
+    row["after_rows"] = row.pop("rows")
+    row["last_surrogate_id"] = row.pop("max_key")
     row["source_balanced"] = row["source_rows"] == row["new_rows"] + row["changed_rows"] + row["unchanged_rows"]
     row["target_balanced"] = row["after_rows"] == row["before_rows"] + row["new_rows"] + row["changed_rows"]
     return row
