@@ -29,11 +29,12 @@ def _order(c: str | Column) -> Column:
 
 
 def assign_keys(df: DataFrame, order_by: Sequence[str | Column], key_column: str,
-                start_after: int | Column = 0) -> DataFrame:
+                start_after: int | DataFrame = 0) -> DataFrame:
     """Number rows ``start_after + 1 … start_after + n`` without gaps, in ``order_by`` order.
 
-    ``start_after`` may be an integer or a one-value column expression
-    (such as a scalar subquery result); numbers are 64-bit.
+    ``start_after`` is an integer or a one-row, one-column frame (such as
+    ``last_surrogate_key``), which is then computed in the same job as the
+    numbers. Numbers are 64-bit.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
@@ -53,15 +54,20 @@ def assign_keys(df: DataFrame, order_by: Sequence[str | Column], key_column: str
         (F.sum("n").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)))
         .alias(_BASE),
     )
-    start = F.lit(start_after) if isinstance(start_after, int) else start_after
+    if isinstance(start_after, int):
+        start = F.lit(start_after)
+    else:
+        # One row: broadcasting it is bounded whatever the data size.
+        bases = bases.crossJoin(start_after.select(F.col(start_after.columns[0]).alias("__start")))
+        start = F.coalesce(F.col("__start"), F.lit(0))
     numbered = positioned.join(F.broadcast(bases), _PID, "inner")
     local = F.col(_POS) - F.shiftleft(F.col(_PID).cast("long"), 33)
     key = (start.cast("long") + F.coalesce(F.col(_BASE), F.lit(0)).cast("long")
            + local + F.lit(1))
-    return numbered.withColumn(key_column, key).drop(_PID, _POS, _BASE)
+    return numbered.withColumn(key_column, key).drop(_PID, _POS, _BASE, "__start")
 
 
 def continue_keys(df: DataFrame, order_by: Sequence[str | Column], key_column: str,
-                  last_key: int | Column) -> DataFrame:
+                  last_key: int | DataFrame) -> DataFrame:
     """Number rows after ``last_key`` in ``order_by`` order (``assign_keys`` from ``last_key``)."""
     return assign_keys(df, order_by, key_column, start_after=last_key)

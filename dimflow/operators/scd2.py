@@ -65,7 +65,7 @@ def expire_versions(current: DataFrame, changed: DataFrame, spec: DimensionSpec,
 
 
 def open_versions(new: DataFrame, changed: DataFrame, spec: DimensionSpec,
-                  run_ts: datetime, last_key: int) -> DataFrame:
+                  run_ts: datetime, last_key: int | DataFrame) -> DataFrame:
     """One open version per new or changed row, keyed after ``last_key`` in key order."""
     rows = union_by_name(new.select(*spec.attributes), changed.select(*spec.attributes))
     opened = stamp_open_version(rows, spec, run_ts)
@@ -164,11 +164,12 @@ def classify(dim: DataFrame, source: DataFrame, spec: DimensionSpec, run_ts: dat
 
 
 def scd2_merge(dim: DataFrame, source: DataFrame, spec: DimensionSpec, run_ts: datetime,
-               last_key: int, strict: bool = False) -> MergeResult:
+               last_key: int | DataFrame, strict: bool = False) -> MergeResult:
     """Next dimension = history + carried + closed + opened versions.
 
     Source rows must have unique business keys (silver guarantees it).
-    ``last_key`` is the greatest surrogate key already issued.
+    ``last_key`` is the greatest surrogate key already issued, as an int or
+    a one-row frame such as ``tracking.last_surrogate_key``.
     """
     _, history = split_current_history(dim, spec)
     if spec.hash_column:

@@ -21,7 +21,8 @@ from dimflow.functions.time import parse_source_time, ts_literal
 from dimflow.operators import changes, clean, history, profiling, quality, reporting, scd2, tracking
 from dimflow.operators.keys import assign_keys
 from dimflow.plans.layers import (
-    CustomerTables, LayerPaths, business_dates, daily_load_run as run_daily, gold_load, run_time,
+    CustomerTables, LayerPaths, bronze_layer, business_dates, clean_lookup_layer,
+    daily_load_run as run_daily, gold_load, run_time, silver_from_lines,
 )
 from dimflow.sources.files import read_table, scratch_root
 from dimflow.sources.landing import land_customer_lines, land_lookup, lines_with_files, restrict_dates
@@ -85,34 +86,62 @@ def _batch(spark: SparkSession, folder: str, business_date: date) -> DataFrame:
 
 # ---------------------------------------------------------------- bronze / silver
 
-def land_customer_files(spark: SparkSession, folder: str, run_ts: datetime = ALL_DATES_RUN) -> DataFrame:
-    t = _tables(folder)
-    rows, _ = land_customer_lines(read_table(spark, t.feed), read_table(spark, t.files), run_ts)
-    return rows
+def land_customer_files(spark: SparkSession, folder: str, run_ts: datetime = ALL_DATES_RUN,
+                        root: str | None = None) -> DataFrame:
+    """Bronze customer rows, written by the bronze layer (files of any date)."""
+    out = LayerPaths(root or scratch_root(spark))
+    bronze_layer(spark, _tables(folder), out, run_ts)
+    return read_table(spark, out.bronze_customers)
 
 
-def rejected_landing_files(spark: SparkSession, folder: str, run_ts: datetime = ALL_DATES_RUN) -> DataFrame:
-    t = _tables(folder)
-    return land_customer_lines(read_table(spark, t.feed), read_table(spark, t.files), run_ts)[1]
+def rejected_landing_files(spark: SparkSession, folder: str, run_ts: datetime = ALL_DATES_RUN,
+                           root: str | None = None) -> DataFrame:
+    """Files the bronze layer refused for their header, by name."""
+    out = LayerPaths(root or scratch_root(spark))
+    bronze_layer(spark, _tables(folder), out, run_ts)
+    return read_table(spark, out.bronze_rejected_files)
 
 
-def land_country_lookup(spark: SparkSession, folder: str, run_ts: datetime = ALL_DATES_RUN) -> DataFrame:
-    return land_lookup(read_table(spark, _tables(folder).lookup), run_ts)
+def land_country_lookup(spark: SparkSession, folder: str, run_ts: datetime = ALL_DATES_RUN,
+                        root: str | None = None) -> DataFrame:
+    """Bronze lookup rows as given, stamped with the load time, as written."""
+    out = LayerPaths(root or scratch_root(spark))
+    land_lookup(read_table(spark, _tables(folder).lookup), run_ts).write.parquet(out.bronze_lookup)
+    return read_table(spark, out.bronze_lookup)
 
 
-def clean_country_lookup(spark: SparkSession, folder: str, run_ts: datetime = ALL_DATES_RUN) -> DataFrame:
-    return silver_lookup(spark, folder, run_ts)[0]
+def clean_country_lookup(spark: SparkSession, folder: str, run_ts: datetime = ALL_DATES_RUN,
+                         root: str | None = None) -> DataFrame:
+    """Silver lookup, written after the check for repeated codes."""
+    out = LayerPaths(root or scratch_root(spark))
+    land_lookup(read_table(spark, _tables(folder).lookup), run_ts).write.parquet(out.bronze_lookup)
+    clean_lookup_layer(spark, out)
+    return read_table(spark, out.silver_lookup)
 
 
-def validate_customer_records(spark: SparkSession, folder: str) -> DataFrame:
+def validate_customer_records(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Every landed line with its rejection reasons; rejected lines are written
+    to a quarantine table."""
+    out = LayerPaths(root or scratch_root(spark))
     lines = landed(spark, folder, how="left")
-    return (clean.validate_records(lines, clean.customer_rules())
-            .select("file_id", *FEED_COLUMNS, "reasons", "valid"))
+    checked = (clean.validate_records(lines, clean.customer_rules())
+               .select("file_id", *FEED_COLUMNS, "reasons", "valid"))
+    checked.where(~F.col("valid")).write.parquet(out.quarantine)
+    return checked
 
 
 def build_silver_customers(spark: SparkSession, folder: str, dates: Sequence[date] | None = None,
-                           run_ts: datetime = ALL_DATES_RUN) -> DataFrame:
-    return silver(spark, folder, dates, run_ts)
+                           run_ts: datetime = ALL_DATES_RUN, root: str | None = None) -> DataFrame:
+    """Silver customers written by the silver layer from all valid lines of ``dates``.
+
+    The silver lookup and the quarantine are written beside it.
+    """
+    out = LayerPaths(root or scratch_root(spark))
+    t = _tables(folder)
+    land_lookup(read_table(spark, t.lookup), run_ts).write.parquet(out.bronze_lookup)
+    lines = landed(spark, folder, dates)
+    silver_from_lines(spark, lines, out, run_ts)
+    return read_table(spark, out.silver_customers)
 
 
 def parse_updated_at(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,8 +242,9 @@ def expire_changed_versions(spark: SparkSession, folder: str, business_date: dat
     return scd2.expire_versions(cur, changed, SPEC, run_time(business_date)).select(*SPEC.columns)
 
 
-def _last_key(spark: SparkSession, folder: str) -> int:
-    return tracking.last_key_value(tracker(spark, folder), dimension(spark, folder), SPEC, spark)
+def _last_key(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: the last surrogate key in use (computed inside the job that needs it)."""
+    return tracking.last_surrogate_key(tracker(spark, folder), dimension(spark, folder), SPEC, spark)
 
 
 def open_new_versions(spark: SparkSession, folder: str, business_date: date = DEFAULT_DATE) -> DataFrame:
@@ -401,10 +431,15 @@ def _store(root: str, tables: CustomerTables | None) -> DimensionStore:
 
 def _load_batch(spark: SparkSession, tables: CustomerTables, root: str, store: DimensionStore,
                 dates: Sequence[date] | None, run_ts: datetime, tag: str,
-                stop_before_commit: bool = False) -> dict:
-    """Build and store the silver batch of ``dates``, then load it into ``store``."""
+                stop_before_commit: bool = False,
+                lookup: tuple[DataFrame, int] | None = None) -> dict:
+    """Build and store the silver batch of ``dates``, then load it into ``store``.
+
+    ``lookup`` is a cleaned, checked lookup with its row count, when the
+    caller loads several batches against the same one.
+    """
     out = LayerPaths(f"{root}/{tag}")
-    lookup, rows = silver_lookup(spark, _folder_of(tables), run_ts)
+    lookup, rows = lookup or silver_lookup(spark, _folder_of(tables), run_ts)
     lines = clean.split_valid(clean.validate_records(
         lines_with_files(read_table(spark, tables.feed),
                          restrict_dates(read_table(spark, tables.files), dates)),
@@ -472,8 +507,10 @@ def replay_deliveries_in_order(spark: SparkSession, folder: str, root: str | Non
     tables = _tables(folder)
     root = root or scratch_root(spark)
     store = _store(root, tables)
+    lookup = silver_lookup(spark, folder)
     for d in dates or business_dates(spark, tables):
-        _load_batch(spark, tables, root, store, [d], run_time(d), f"batch-{d.isoformat()}")
+        _load_batch(spark, tables, root, store, [d], run_time(d), f"batch-{d.isoformat()}",
+                    lookup=lookup)
     return store.read(spark)
 
 

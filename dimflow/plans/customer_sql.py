@@ -436,8 +436,14 @@ WHERE a.ts IS NOT NULL AND a.ts < (SELECT max(b.ts) FROM t b
                                    WHERE b.cust_id = a.cust_id AND b.business_date < a.business_date)"""
 
 
-def _history_sql(base_filter: str, with_seed: bool) -> str:
-    """Sequential daily loads stated with lag/lead over every batch at once."""
+def _history_sql(base_filter: str, with_seed: bool, batch: str = "business_date",
+                 run_ts: str = "timezone('UTC', CAST(d.business_date + INTERVAL 1 DAY + INTERVAL 2 HOUR AS TIMESTAMP))",
+                 lines: str = "valid") -> str:
+    """Sequential loads stated with lag/lead over every batch at once.
+
+    ``batch`` is the batch column of ``lines`` and ``run_ts`` the run time of a
+    batch row ``d``.
+    """
     seed = ""
     if with_seed:
         seed = f"""
@@ -451,13 +457,22 @@ kmax AS (
     coalesce((SELECT max(last_surrogate_id) FROM load_tracker WHERE table_name = 'dim_customer'), 0),
     coalesce((SELECT max(customer_sk) FROM customer_dim), 0)) AS k
 )""" if with_seed else "")
-    return f"""WITH {VALID_LINES}, {LOOKUP},
+    extra = ""
+    if lines != "valid":
+        extra = f""",
+{lines} AS (
+  SELECT v.*, CAST(timezone('UTC', v.landed_at) AS DATE) AS landed_day FROM valid v
+  WHERE NOT EXISTS (SELECT 1 FROM landing_files o WHERE o.file_name = v.file_name AND
+                    (o.landed_at < v.landed_at OR (o.landed_at = v.landed_at AND o.file_id < v.file_id)))
+)"""
+    return f"""WITH {VALID_LINES}, {LOOKUP}{extra},
 cl AS (
-  SELECT business_date, cust_id, trim(first_name, ' ') AS first_name, trim(last_name, ' ') AS last_name,
+  SELECT {batch} AS business_date, cust_id, trim(first_name, ' ') AS first_name,
+         trim(last_name, ' ') AS last_name,
          trim(email, ' ') AS email, trim(phone, ' ') AS phone, trim(address, ' ') AS address,
          trim(city, ' ') AS city, trim(state, ' ') AS state, trim(postal_code, ' ') AS postal_code,
          upper(trim(country_code, ' ')) AS country_code, {_parse('updated_at')} AS updated_at
-  FROM valid WHERE {base_filter}
+  FROM {lines} WHERE {base_filter}
 ),
 day AS (
   SELECT * FROM cl QUALIFY row_number() OVER (PARTITION BY business_date, cust_id
@@ -467,8 +482,7 @@ day AS (
 ),
 batch AS (
   SELECT d.business_date, d.cust_id, d.first_name, d.last_name, d.email, d.phone, d.address, d.city,
-         d.state, d.postal_code, lk.country_name, lk.region, d.updated_at,
-         timezone('UTC', CAST(d.business_date + INTERVAL 1 DAY + INTERVAL 2 HOUR AS TIMESTAMP)) AS run_ts
+         d.state, d.postal_code, lk.country_name, lk.region, d.updated_at, {run_ts} AS run_ts
   FROM day d LEFT JOIN lk ON d.country_code = lk.code
 ),
 seq AS (
@@ -492,7 +506,7 @@ SELECT customer_sk, cust_id, first_name, last_name, email, phone, address, city,
        updated_at
 FROM keyed"""
 
-REPLAY_DELIVERIES_IN_ORDER = _history_sql("TRUE", True) + f""",
+_SEEDED_TAIL = """,
 first_open AS (SELECT cust_id, min(run_ts) AS t FROM opened GROUP BY cust_id)
 SELECT d.customer_sk, d.cust_id, d.first_name, d.last_name, d.email, d.phone, d.address, d.city,
        d.state, d.postal_code, d.country_name, d.region,
@@ -505,9 +519,31 @@ FROM customer_dim d LEFT JOIN first_open f ON d.cust_id = f.cust_id
 UNION ALL
 SELECT customer_sk, cust_id, first_name, last_name, email, phone, address, city, state, postal_code,
        country_name, region, CASE WHEN nxt IS NULL THEN 'Y' ELSE 'N' END, run_ts,
-       coalesce(nxt, {OPEN_END}), coalesce(nxt, run_ts), updated_at
+       coalesce(nxt, """ + OPEN_END + """), coalesce(nxt, run_ts), updated_at
 FROM keyed"""
 
+REPLAY_DELIVERIES_IN_ORDER = _history_sql("TRUE", True) + _SEEDED_TAIL
+
+# Files landed on one UTC day form a batch, loaded at 06:00 that day; only the
+# first landing of each file name counts.
+INGEST_NEW_FILES = _history_sql(
+    "TRUE", True, batch="landed_day",
+    run_ts="timezone('UTC', CAST(d.business_date + INTERVAL 6 HOUR AS TIMESTAMP))",
+    lines="first_landings") + _SEEDED_TAIL
+
+LAYER_COUNTS = merge_ctes() + f""",
+bronze AS (
+  SELECT count(*) AS n FROM customer_feed f JOIN landing_files l ON f.file_id = l.file_id
+  WHERE l.business_date = DATE '2026-01-15' AND l.header = '{HEADER}'
+)
+SELECT 'bronze_customers' AS layer, (SELECT n FROM bronze) AS row_count
+UNION ALL SELECT 'bronze_lookup', (SELECT count(*) FROM country_lookup)
+UNION ALL SELECT 'silver_customers', (SELECT count(*) FROM src)
+UNION ALL SELECT 'silver_lookup', (SELECT count(*) FROM country_lookup)
+UNION ALL SELECT 'gold_dimension', (SELECT count(*) FROM merged)
+UNION ALL SELECT 'gold_current', (SELECT count(*) FROM merged WHERE current_flag = 'Y')
+UNION ALL SELECT 'tracker', (SELECT count(*) + 1 FROM load_tracker)"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Every reference statement, by job name."""

@@ -21,7 +21,7 @@ from dimflow.operators.clean import (
 )
 from dimflow.operators.quality import ReconciliationError, check_metrics, raise_on_failure
 from dimflow.operators.scd2 import initial_load, scd2_merge
-from dimflow.operators.tracking import last_key_value, tracker_record
+from dimflow.operators.tracking import last_surrogate_key, tracker_record
 from dimflow.sources.files import path_exists, read_table
 from dimflow.sources.landing import land_customer_lines, land_lookup, lines_with_files, restrict_dates
 from dimflow.sources.store import DimensionStore, UncommittedRunError
@@ -94,25 +94,38 @@ def bronze_layer(spark: SparkSession, tables: CustomerTables, out: LayerPaths, r
     land_lookup(read_table(spark, tables.lookup), run_ts).write.mode("errorifexists").parquet(out.bronze_lookup)
 
 
-def silver_layer(spark: SparkSession, tables: CustomerTables, out: LayerPaths,
-                 run_ts: datetime, dates: Sequence[date] | None = None) -> None:
-    """Clean the landed lookup (failing on repeated codes) and build silver customers.
+def clean_lookup_layer(spark: SparkSession, out: LayerPaths) -> int:
+    """Clean the bronze lookup, fail on a repeated code, write the silver lookup.
 
-    Bronze lines are validated against their file's header; rejected lines
-    go to the quarantine table with their reasons.
+    Returns the lookup's row count, which bounds its broadcast.
     """
     lookup = clean_lookup(read_table(spark, out.bronze_lookup))
     rows = check_unique_codes(lookup)
     lookup.write.mode("errorifexists").parquet(out.silver_lookup)
-    files = restrict_dates(read_table(spark, tables.files), dates)
-    bronze = read_table(spark, out.bronze_customers)
-    validated = validate_records(lines_with_files(bronze, files), customer_rules())
+    return rows
+
+
+def silver_from_lines(spark: SparkSession, lines: DataFrame, out: LayerPaths,
+                      run_ts: datetime) -> None:
+    """Validate landed lines (with their file's header), quarantine the rejected
+    ones with reasons, and write silver customers against the silver lookup."""
+    rows = clean_lookup_layer(spark, out)
+    validated = validate_records(lines, customer_rules())
     valid, rejected = split_valid(validated)
     rejected.write.mode("errorifexists").parquet(out.quarantine)
     silver = build_silver(valid, read_table(spark, out.silver_lookup), run_ts, rows)
     silver.write.mode("errorifexists").parquet(out.silver_customers)
 
 
+def silver_layer(spark: SparkSession, tables: CustomerTables, out: LayerPaths,
+                 run_ts: datetime, dates: Sequence[date] | None = None) -> None:
+    """Clean the landed lookup (failing on repeated codes) and build silver customers
+    from the bronze lines of ``dates``."""
+    files = restrict_dates(read_table(spark, tables.files), dates)
+    bronze = read_table(spark, out.bronze_customers)
+    silver_from_lines(spark, lines_with_files(bronze, files), out, run_ts)
+
+
 def gold_load(spark: SparkSession, silver: DataFrame, store: DimensionStore, run_ts: datetime,
               spec: DimensionSpec = CUSTOMER_SPEC, batch_id: str | None = None,
               stop_before_commit: bool = False) -> dict:
@@ -124,13 +137,14 @@ def gold_load(spark: SparkSession, silver: DataFrame, store: DimensionStore, run
     a stored table: it is read by several jobs. Returns the run's counts.
     """
     run_ts = as_utc(run_ts)
-    dim = store.read(spark)
+    latest = store.latest_commit(spark)
+    dim = store.read(spark, latest)
     tracker = store.tracker(spark)
     merge = None
     if dim is None:
         merged = initial_load(silver, spec, run_ts)
     else:
-        last_key = last_key_value(tracker, dim, spec, spark)
+        last_key = last_surrogate_key(tracker, dim, spec, spark)
         merge = scd2_merge(dim, silver, spec, run_ts, last_key)
         merged = merge.dimension
     try:
@@ -138,7 +152,7 @@ def gold_load(spark: SparkSession, silver: DataFrame, store: DimensionStore, run
         raise_on_failure(counts)
         if merge is not None and not (counts["source_balanced"] and counts["target_balanced"]):
             raise ReconciliationError(f"merge does not balance: {counts}")
-        run_number = store.next_run_number(spark)
+        run_number = 1 if latest is None else int(latest["run_number"]) + 1
         path = store.new_attempt_path(run_number)
         store.write_dimension(merged, path)
     finally:

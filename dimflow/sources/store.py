@@ -111,13 +111,14 @@ class DimensionStore:
         commits = self.commits(spark)
         return None if commits is None else commits.select("batch_id").where("batch_id IS NOT NULL")
 
-    def read(self, spark: SparkSession) -> DataFrame | None:
+    def read(self, spark: SparkSession, latest: dict | None = None) -> DataFrame | None:
         """The committed dimension, or ``None`` when there is none at all.
 
         Only absence gives ``None``; a committed run whose files cannot be
         read raises, so a damaged table never turns into a first load.
+        ``latest`` is a ``latest_commit`` result already at hand.
         """
-        latest = self.latest_commit(spark)
+        latest = latest if latest is not None else self.latest_commit(spark)
         if latest is not None:
             path = latest["dimension_path"]
         elif self.seed_dimension is not None:

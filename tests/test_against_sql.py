@@ -7,10 +7,11 @@ import pytest
 from dimflow.plans import customer
 from dimflow.plans.customer_sql import oracle_queries
 from dimflow.plans.events import EVENT_TYPE_HISTORY_SQL, generic_scd2_on_events
+from dimflow.streaming.ingest import ingest_new_files
 from tests.compare import diff, duck
 
 # Jobs that run thirty sequential loads; covered at the end of this module.
-SEQUENTIAL = {"replay_deliveries_in_order"}
+SEQUENTIAL = {"replay_deliveries_in_order", "ingest_new_files"}
 QUERIES = sorted(n for n in oracle_queries() if n not in SEQUENTIAL)
 
 
@@ -32,3 +33,8 @@ def test_event_type_history_matches_sql(spark, small, con):
 def test_replay_of_every_date_matches_sql(spark, small, con, scratch):
     df = customer.replay_deliveries_in_order(spark, small, root=scratch)
     assert diff(df, con, oracle_queries()["replay_deliveries_in_order"]) is None
+
+
+def test_streaming_ingest_of_every_landing_day_matches_sql(spark, small, con, scratch):
+    df = ingest_new_files(spark, small, root=scratch)
+    assert diff(df, con, oracle_queries()["ingest_new_files"]) is None

@@ -15,7 +15,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroup
 READ_ONLY_JOBS = [
     "tracked_row_hash", "match_current_versions", "new_records", "changed_records",
     "carry_forward_versions", "expire_changed_versions", "open_new_versions", "scd2_merge",
-    "merge_stats", "history_integrity_check", "assign_surrogate_keys", "build_silver_customers",
+    "merge_stats", "history_integrity_check", "assign_surrogate_keys", "silver",
     "latest_record_per_customer", "feed_quality_profile", "key_whitespace_variants",
     "duplicate_key_groups", "distinct_keys_per_delivery", "late_arriving_records",
     "version_at_record_time", "changes_between_snapshots", "attribute_change_log",
@@ -42,7 +42,7 @@ def test_numbering_never_sends_data_rows_to_one_task(spark, small, name):
     text = plan_of(df, "simple")
     for fragment in re.split(r"Exchange SinglePartition", text)[1:]:
         head = fragment.split("\n")[1:4]
-        assert any("__dimflow_pid" in h or "partial_count" in h for h in head), head
+        assert any("__dimflow_pid" in h or "partial_" in h for h in head), head
 
 
 def test_merge_reads_current_rows_with_a_pushed_filter(spark, small):
@@ -52,7 +52,7 @@ def test_merge_reads_current_rows_with_a_pushed_filter(spark, small):
 
 
 def test_latest_record_is_cut_to_one_row_per_key_before_the_shuffle(spark, small):
-    text = plan_of(customer.build_silver_customers(spark, small), "simple")
+    text = plan_of(customer.silver(spark, small), "simple")
     assert re.search(r"WindowGroupLimit .*Partial", text)
 
 
