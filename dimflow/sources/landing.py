@@ -71,3 +71,40 @@ def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
     columns in another order fails the read rather than loading by position.
     """
     return read_csv_raw(spark, path).withColumn("file_name", F.col("_metadata.file_path"))
+
+
+FEED_DDL = ", ".join(f"{c} STRING" for c in FEED_COLUMNS)
+
+
+def land_csv_folder(spark: SparkSession, path: str, run_ts: datetime,
+                    header: str = CUSTOMER_HEADER) -> tuple[DataFrame, DataFrame]:
+    """Bronze rows and refused files from a folder of CSV extracts.
+
+    Each file's header is checked on its own: files whose first line is not
+    exactly ``header`` land nothing and are returned by name with the header
+    they carry. Lines of accepted files are parsed as text columns (empty
+    fields are NULL, spaces are kept) and stamped with ``run_ts``.
+
+    The whole folder is read once as lines. A file's header is the first line
+    of the block that starts at byte 0 of the file: the line with the
+    smallest position among those lines, found by one small aggregate (one
+    row per file).
+    """
+    lines = (spark.read.text(path)
+             .select("value",
+                     F.col("_metadata.file_path").alias("file_name"),
+                     (F.col("_metadata.file_block_start") == 0).alias("__first_block"),
+                     F.monotonically_increasing_id().alias("__pos")))
+    heads = (lines.where("__first_block")
+             .groupBy("file_name")
+             .agg(F.min_by("value", "__pos").alias("header"), F.min("__pos").alias("__head_pos")))
+    tagged = lines.join(heads, "file_name", "inner")
+    body = tagged.where(~(F.col("__first_block") & (F.col("__pos") == F.col("__head_pos"))))
+    accepted = body.where(F.col("header") == F.lit(header))
+    options = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    parsed = accepted.select("file_name", F.from_csv("value", FEED_DDL, options).alias("r"))
+    landed = parsed.select("file_name", *[F.col(f"r.{c}").alias(c) for c in FEED_COLUMNS],
+                           ts_literal(run_ts).alias("load_date"))
+    refused = heads.where(F.col("header") != F.lit(header)).select(
+        "file_name", "header", F.lit("bad_header").alias("reason"))
+    return landed, refused
