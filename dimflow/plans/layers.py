@@ -22,10 +22,12 @@ from dimflow.operators.clean import (
 from dimflow.operators.quality import ReconciliationError, check_metrics, raise_on_failure
 from dimflow.operators.scd2 import initial_load, scd2_merge
 from dimflow.operators.tracking import last_surrogate_key, tracker_record
-from dimflow.sources.files import path_exists, read_table
-from dimflow.sources.landing import land_customer_lines, land_lookup, lines_with_files, restrict_dates
+from dimflow.sources.files import path_exists, read_csv_inferred, read_table
+from dimflow.sources.landing import (
+    land_csv_folder, land_customer_lines, land_lookup, lines_with_files, restrict_dates,
+)
 from dimflow.sources.store import DimensionStore, UncommittedRunError
-from dimflow.spec import CUSTOMER_SPEC, DimensionSpec, UTC
+from dimflow.spec import CUSTOMER_HEADER, CUSTOMER_SPEC, UTC, DimensionSpec
 
 
 @dataclass(frozen=True)
@@ -199,6 +201,31 @@ def daily_load_run(spark: SparkSession, tables: CustomerTables, root: str, busin
     return store, counts
 
 
+def run_csv_pipeline(spark: SparkSession, landing: str, lookup_csv: str, root: str,
+                     store: DimensionStore, run_ts: datetime,
+                     spec: DimensionSpec = CUSTOMER_SPEC) -> dict:
+    """Bronze, silver and gold from CSV files in one call, with one run time.
+
+    ``landing`` holds the customer extracts (each file's header is checked on
+    its own) and ``lookup_csv`` the lookup file, read with inferred types. A
+    missing landing location, a repeated lookup code or a failed gate stops
+    the run before any later layer writes.
+    """
+    for p in (landing, lookup_csv):
+        if not path_exists(spark, p):
+            raise FileNotFoundError(f"landing location does not exist: {p}")
+    run_ts = as_utc(run_ts)
+    out = LayerPaths(root)
+    landed, refused = land_csv_folder(spark, landing, run_ts)
+    landed.write.mode("errorifexists").parquet(out.bronze_customers)
+    refused.write.mode("errorifexists").parquet(out.bronze_rejected_files)
+    land_lookup(read_csv_inferred(spark, lookup_csv), run_ts).write.mode("errorifexists").parquet(
+        out.bronze_lookup)
+    bronze = read_table(spark, out.bronze_customers).withColumn("header", F.lit(CUSTOMER_HEADER))
+    silver_from_lines(spark, bronze, out, run_ts)
+    return gold_load(spark, read_table(spark, out.silver_customers), store, run_ts, spec)
+
+
 def business_dates(spark: SparkSession, tables: CustomerTables) -> list[date]:
     """The distinct business dates of the landed files (one value per date)."""
     rows = (read_table(spark, tables.files).select("business_date").distinct()
