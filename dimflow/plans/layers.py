@@ -21,7 +21,7 @@ from dimflow.operators.clean import (
 )
 from dimflow.operators.quality import ReconciliationError, check_metrics, raise_on_failure
 from dimflow.operators.scd2 import initial_load, scd2_merge
-from dimflow.operators.tracking import last_surrogate_key, tracker_record
+from dimflow.operators.tracking import last_key_value, tracker_record
 from dimflow.sources.files import path_exists, read_csv_inferred, read_table
 from dimflow.sources.landing import (
     land_csv_folder, land_customer_lines, land_lookup, lines_with_files, restrict_dates,
@@ -146,7 +146,8 @@ def gold_load(spark: SparkSession, silver: DataFrame, store: DimensionStore, run
     if dim is None:
         merged = initial_load(silver, spec, run_ts)
     else:
-        last_key = last_surrogate_key(tracker, dim, spec, spark)
+        # One scalar, computed once: the merged frame is read by several jobs.
+        last_key = last_key_value(tracker, dim, spec, spark)
         merge = scd2_merge(dim, silver, spec, run_ts, last_key)
         merged = merge.dimension
     try:
@@ -156,7 +157,12 @@ def gold_load(spark: SparkSession, silver: DataFrame, store: DimensionStore, run
             raise ReconciliationError(f"merge does not balance: {counts}")
         run_number = 1 if latest is None else int(latest["run_number"]) + 1
         path = store.new_attempt_path(run_number)
-        store.write_dimension(merged, path)
+        if merge is None:
+            current, closed = merged, merged.limit(0)
+        else:
+            current, closed = _split(merge.kept, spec)
+            current = current.unionByName(merge.opened)
+        store.write_run(current, closed, path)
     finally:
         if merge is not None:
             merge.release()
@@ -168,6 +174,12 @@ def gold_load(spark: SparkSession, silver: DataFrame, store: DimensionStore, run
     return counts
 
 
+def _split(rows: DataFrame, spec: DimensionSpec) -> tuple[DataFrame, DataFrame]:
+    """Open versions and all other rows."""
+    is_open = F.col(spec.flag).eqNullSafe(F.lit(spec.current_value))
+    return rows.where(is_open), rows.where(~is_open)
+
+
 def _counts(merged: DataFrame, silver: DataFrame, dim: DataFrame | None, merge,
             spec: DimensionSpec) -> dict:
     """Gate violations and load counts of a merged dimension, from one job."""

@@ -2,17 +2,21 @@
 
 Layout under ``root``::
 
-    dimension/run-00007-<attempt>/   the whole dimension after run 7
-    tracker/run_number=7/            the tracker row that commits run 7
-
-A run first writes its dimension to a fresh attempt folder and then appends
-its tracker row. Readers follow the tracker row with the highest run number
-to the dimension folder it names, so a run that stops between the two
-writes is never seen, and a rerun simply writes a new attempt. Nothing is
-ever written over the table a run reads. A store may start from a seed
-dimension and seed tracker, which then play the part of run 0.
-
-The convention assumes one writer per store.
+    dimension/run-00007-<attempt>/current/   every open version after run 7
+    dimension/run-00007-<attempt>/closed/    the versions run 7 closed
+    tracker/run_number=7/                    the tracker row that commits run 7
+
+Closed versions never change again, so a run writes only the open versions
+and the versions it closed; the dimension after run n is the open versions
+of run n, the closed versions of runs 1..n, and the history (every row that
+is not open) of the seed dimension, if any. The daily write is therefore
+bounded by the number of keys, not by the length of the history.
+
+A run first writes its folders under a fresh attempt name and then appends
+its tracker row, which names the attempt. Readers follow the tracker rows of
+committed runs only, so a run that stops between the two writes is never
+seen, and a rerun simply writes a new attempt. Nothing is ever written over
+a table a run reads. The convention assumes one writer per store.
 """
 
 from __future__ import annotations
@@ -93,19 +97,20 @@ class DimensionStore:
         ).parquet(self.tracker_path)
 
     def latest_commit(self, spark: SparkSession) -> dict | None:
-        """Run number, dimension path and batch id of the latest committed run.
+        """Run number and folders of the latest committed run.
 
-        One row (the maximum over a tiny table of one row per run) reaches
-        the driver.
+        The commit log has one row per run; its attempt folders (one path
+        per run) reach the driver to be read as a list of paths.
         """
         commits = self.commits(spark)
         if commits is None:
             return None
-        row = (commits.select("run_number", "dimension_path")
-               .orderBy(F.col("run_number").desc()).limit(1).collect())
-        if not row:
+        rows = sorted(commits.select("run_number", "dimension_path").collect(),
+                      key=lambda r: r["run_number"])
+        if not rows:
             return None
-        return {"run_number": row[0]["run_number"], "dimension_path": row[0]["dimension_path"]}
+        return {"run_number": rows[-1]["run_number"], "dimension_path": rows[-1]["dimension_path"],
+                "closed_paths": [f"{r['dimension_path']}/closed" for r in rows]}
 
     def committed_batches(self, spark: SparkSession) -> DataFrame | None:
         commits = self.commits(spark)
@@ -119,18 +124,18 @@ class DimensionStore:
         ``latest`` is a ``latest_commit`` result already at hand.
         """
         latest = latest if latest is not None else self.latest_commit(spark)
-        if latest is not None:
-            path = latest["dimension_path"]
-        elif self.seed_dimension is not None:
-            path = self.seed_dimension
-        else:
-            return None
-        return self._read_dimension(spark, path)
-
-    def _read_dimension(self, spark: SparkSession, path: str) -> DataFrame:
         schema = dimension_schema(self.spec)
-        df = read_table(spark, path, schema)
-        return df.select(*self.spec.columns)
+        if latest is None:
+            if self.seed_dimension is None:
+                return None
+            return read_table(spark, self.seed_dimension, schema).select(*self.spec.columns)
+        parts = [f"{latest['dimension_path']}/current", *latest["closed_paths"]]
+        dim = spark.read.schema(schema).parquet(*parts).select(*self.spec.columns)
+        if self.seed_dimension is not None:
+            seed = read_table(spark, self.seed_dimension, schema).select(*self.spec.columns)
+            flag = F.col(self.spec.flag)
+            dim = seed.where(~flag.eqNullSafe(F.lit(self.spec.current_value))).unionByName(dim)
+        return dim
 
     def tracker(self, spark: SparkSession) -> DataFrame | None:
         """Every tracker row: the seed tracker's, then those of committed runs."""
@@ -155,13 +160,10 @@ class DimensionStore:
     def new_attempt_path(self, run_number: int) -> str:
         return f"{self.root.rstrip('/')}/dimension/run-{run_number:05d}-{uuid.uuid4().hex[:12]}"
 
-    def write_dimension(self, dim: DataFrame, path: str) -> None:
-        """Write one attempt's dimension, clustered by flag so readers of
-        current rows can skip history files."""
-        (dim.select(*self.spec.columns)
-         .write.mode("errorifexists")
-         .partitionBy(self.spec.flag)
-         .parquet(path))
+    def write_run(self, current: DataFrame, closed: DataFrame, path: str) -> None:
+        """Write one attempt: every open version, and the versions this run closed."""
+        current.select(*self.spec.columns).write.mode("errorifexists").parquet(f"{path}/current")
+        closed.select(*self.spec.columns).write.mode("errorifexists").parquet(f"{path}/closed")
 
     def commit(self, spark: SparkSession, run_number: int, tracker_row: DataFrame,
                dimension_path: str, batch_id: str | None = None) -> None:
