@@ -24,9 +24,12 @@ def canonical_text(columns: Sequence[str]) -> Column:
     )
 
 
-def row_hash(columns: Sequence[str]) -> Column:
-    """SHA-256 of ``canonical_text`` as 64 lower-case hex digits."""
-    return F.sha2(canonical_text(columns), 256)
+def row_hash(columns: Sequence[str], strict: bool = False) -> Column:
+    """SHA-256 of ``canonical_text`` as 64 lower-case hex digits.
+
+    With ``strict``, the unambiguous encoding of ``strict_text`` is hashed.
+    """
+    return F.sha2(strict_text(columns) if strict else canonical_text(columns), 256)
 
 
 def strict_text(columns: Sequence[str]) -> Column:

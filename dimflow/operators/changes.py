@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.functions.hashing import row_hash, strict_hash
+from dimflow.functions.hashing import row_hash
 from dimflow.spec import DimensionSpec
 
 
 def digest(spec: DimensionSpec, strict: bool = False) -> Column:
     """Digest of the tracked columns of a source row or a version."""
-    return strict_hash(spec.tracked) if strict else row_hash(spec.tracked)
+    return row_hash(spec.tracked, strict=strict)
 
 
 def is_current(spec: DimensionSpec) -> Column:

@@ -273,3 +273,26 @@ def test_match_current_has_null_same_without_a_current_version(spark):
     cur = changes.split_current_history(d, SPEC)[0]
     got = {r.cust_id: (r.customer_sk, r.same) for r in changes.match_current(src, cur, SPEC).collect()}
     assert got == {"1": (1, True), "2": (None, None)}
+
+
+def test_strict_merge_sees_a_value_moved_across_a_separator(spark):
+    d = dim(spark, [version(1, "1", first="a|", email="b")])
+    _, loose = merge(spark, d, [line("1", first="a|", email="b")], strict=False)
+    assert loose["unchanged_rows"] == 1
+    d2 = spark.createDataFrame([version(1, "1", first="a|")], d.schema).withColumn("last_name", F.lit("b"))
+    rows = [line("1", first="a", last="|b")]
+    _, default = merge(spark, d2, rows)
+    _, strict = merge(spark, d2, rows, strict=True)
+    assert default["unchanged_rows"] == 1 and strict["changed_rows"] == 1
+
+
+def test_null_open_end_spec_leaves_open_versions_without_an_end(spark):
+    spec = SPEC.with_(open_end=None)
+    d = dim(spark, [version(1, "1", valid_to=None), version(2, "2", valid_to=None)])
+    src = silver_of(spark, [line("1", first="New"), line("2"), line("3")])
+    m = scd2.scd2_merge(d, src, spec, T, 2)
+    rows = {(r.cust_id, r.current_flag): r.valid_to for r in m.dimension.collect()}
+    m.release()
+    assert rows[("1", "N")] is not None
+    assert all(v is None for (k, flag), v in rows.items() if flag == "Y")
+    assert len([1 for (_, flag) in rows if flag == "Y"]) == 3
