@@ -178,6 +178,18 @@ def distinct_keys_per_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.keys_per_delivery(valid_lines(spark, folder), dimension(spark, folder))
 
 
+def stream_feed_quality_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Valid and quarantined lines per business date, counted by a file stream."""
+    from dimflow.streaming.monitor import stream_feed_quality_counts as monitor
+    return monitor(spark, folder, root)
+
+
+def ingest_new_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The dimension after the recurring streaming load has taken every landed file."""
+    from dimflow.streaming.ingest import ingest_new_files as ingest
+    return ingest(spark, folder, root)
+
+
 def approx_distinct_customers_per_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.approx_keys_per_delivery(valid_lines(spark, folder))
 

@@ -545,6 +545,21 @@ UNION ALL SELECT 'gold_current', (SELECT count(*) FROM merged WHERE current_flag
 UNION ALL SELECT 'tracker', (SELECT count(*) + 1 FROM load_tracker)"""
 
 
+STREAM_FEED_QUALITY_COUNTS = f"""
+WITH per_file AS (
+  SELECT l.file_id, l.business_date, l.landed_at,
+         count(CASE WHEN l.header = '{HEADER}' AND f.cust_id IS NOT NULL AND trim(f.cust_id, ' ') <> ''
+                    THEN 1 END) AS valid_rows,
+         count(CASE WHEN f.file_id IS NOT NULL AND NOT (l.header = '{HEADER}' AND f.cust_id IS NOT NULL
+                    AND trim(f.cust_id, ' ') <> '') THEN 1 END) AS rejected_rows
+  FROM landing_files l LEFT JOIN customer_feed f ON f.file_id = l.file_id
+  GROUP BY l.file_id, l.business_date, l.landed_at
+)
+SELECT business_date, count(*) AS files, sum(valid_rows) AS valid_rows,
+       sum(rejected_rows) AS rejected_rows, max(landed_at) AS last_landed_at
+FROM per_file GROUP BY business_date"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Every reference statement, by job name."""
     return {name.lower(): value for name, value in globals().items()

@@ -38,3 +38,12 @@ def test_replay_of_every_date_matches_sql(spark, small, con, scratch):
 def test_streaming_ingest_of_every_landing_day_matches_sql(spark, small, con, scratch):
     df = ingest_new_files(spark, small, root=scratch)
     assert diff(df, con, oracle_queries()["ingest_new_files"]) is None
+
+
+def test_estimated_distinct_customers_stay_within_five_percent(spark, small):
+    exact = {r.business_date: r.distinct_customers
+             for r in customer.distinct_keys_per_delivery(spark, small).collect()}
+    approx = {r.business_date: r.approx_customers
+              for r in customer.approx_distinct_customers_per_delivery(spark, small).collect()}
+    assert set(exact) == set(approx)
+    assert all(abs(approx[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
