@@ -45,3 +45,18 @@ def test_one_pass_history_equals_loading_batch_by_batch(spark, rows):
     step_batches = [batches.where(F.col("day") == d).select("user_id", "kind") for d in days]
     sequential = load_in_sequence(step_batches, [ts(2026, 1, d + 2) for d in days], SPEC)
     assert {tuple(r) for r in sequential.collect()} == one_pass
+
+
+def test_rebuilt_dimension_obeys_its_laws(spark, small):
+    from dimflow.operators.quality import history_integrity
+    from dimflow.plans import customer
+    from dimflow.spec import CUSTOMER_SPEC
+    dim = customer.rebuild_dimension_from_feed(spark, small).checkpoint()
+    n = dim.count()
+    keys = dim.agg(F.min("customer_sk"), F.max("customer_sk"), F.countDistinct("customer_sk")).collect()[0]
+    assert tuple(keys) == (1, n, n)
+    valid_keys = customer.valid_lines(spark, small).select("cust_id").distinct()
+    per_key = dim.where("current_flag = 'Y'").groupBy("cust_id").count()
+    assert per_key.where("count <> 1").count() == 0
+    assert per_key.count() == valid_keys.count()
+    assert history_integrity(dim.limit(0), dim, CUSTOMER_SPEC).count() == 0
