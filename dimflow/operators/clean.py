@@ -134,6 +134,22 @@ def build_silver(valid_lines: DataFrame, silver_lookup: DataFrame, run_ts: datet
     return enriched.select(*SILVER_COLUMNS[:-1], ts_literal(run_ts).alias("load_date"))
 
 
+def build_silver_batches(valid_lines: DataFrame, silver_lookup: DataFrame, batch_col: str,
+                         lookup_rows: int | None = None) -> DataFrame:
+    """Silver records of many batches in one pass: one record per batch and key.
+
+    The same cleaning, latest-record choice and enrichment as ``build_silver``,
+    with ``batch_col`` (such as the business date) added to the key, so every
+    batch is built by one scan and one shuffle instead of one job per batch.
+    Output: ``batch_col`` and the silver columns without ``load_date``.
+    """
+    cleaned = clean_customer_lines(valid_lines, keep=[batch_col])
+    latest = latest_per_key(cleaned, [batch_col, "cust_id"], silver_order())
+    enriched = enrich_lookup(latest, silver_lookup, "country_code", ["country_name", "region"],
+                             lookup_rows)
+    return enriched.select(batch_col, *SILVER_COLUMNS[:-1])
+
+
 def raw_latest_order() -> list[Column]:
     """Order for raw records: parsed time (NULL last), then raw values, greatest first."""
     tie = ("first_name", "last_name", "email", "phone", "address", "city", "state",

@@ -15,6 +15,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
 
 from dimflow.functions.hashing import row_hash, strict_hash
 from dimflow.functions.time import parse_source_time, ts_literal
@@ -25,11 +26,14 @@ from dimflow.plans.layers import (
     daily_load_run as run_daily, gold_load, run_time, silver_from_lines,
 )
 from dimflow.sources.files import read_table, scratch_root
-from dimflow.sources.landing import land_customer_lines, land_lookup, lines_with_files, restrict_dates
+from dimflow.sources.landing import land_lookup, lines_with_files, restrict_dates
 from dimflow.sources.store import DimensionStore, UncommittedRunError, dimension_schema
 from dimflow.spec import CUSTOMER_SPEC, FEED_COLUMNS, OPEN_END, SILVER_COLUMNS, UTC
 
 SPEC = CUSTOMER_SPEC
+SILVER_BY_DATE_SCHEMA = StructType(
+    [StructField(c, TimestampType() if c == "updated_at" else StringType(), True)
+     for c in SILVER_COLUMNS[:-1]] + [StructField("business_date", DateType(), True)])
 DEFAULT_DATE = date(2026, 1, 15)
 FIRST_DATE = date(2026, 1, 1)
 ALL_DATES_RUN = datetime(2026, 1, 31, 2, 0, 0, tzinfo=UTC)
@@ -519,10 +523,15 @@ def replay_deliveries_in_order(spark: SparkSession, folder: str, root: str | Non
     tables = _tables(folder)
     root = root or scratch_root(spark)
     store = _store(root, tables)
-    lookup = silver_lookup(spark, folder)
+    # Every date's silver rows from one scan of the feed, stored by date; each
+    # load then reads only its own date's folder.
+    by_date = f"{root}/silver_by_date"
+    feed_batches(spark, folder, dates).drop("run_ts").write.partitionBy("business_date").parquet(by_date)
+    staged = spark.read.schema(SILVER_BY_DATE_SCHEMA).parquet(by_date)
     for d in dates or business_dates(spark, tables):
-        _load_batch(spark, tables, root, store, [d], run_time(d), f"batch-{d.isoformat()}",
-                    lookup=lookup)
+        batch = (staged.where(F.col("business_date") == F.lit(d)).drop("business_date")
+                 .withColumn("load_date", ts_literal(run_time(d))))
+        gold_load(spark, batch, store, run_time(d), SPEC)
     return store.read(spark)
 
 
@@ -557,11 +566,8 @@ def feed_batches(spark: SparkSession, folder: str, dates: Sequence[date] | None
     business date added to the deduplication key.
     """
     lookup, rows = silver_lookup(spark, folder)
-    cleaned = clean.clean_customer_lines(valid_lines(spark, folder, dates), keep=["business_date"])
-    latest = clean.latest_per_key(cleaned, ["business_date", "cust_id"], clean.silver_order())
-    enriched = clean.enrich_lookup(latest, lookup, "country_code", ["country_name", "region"], rows)
-    return enriched.select("business_date", *SILVER_COLUMNS[:-1],
-                           nightly_run_ts("business_date").alias("run_ts"))
+    batches = clean.build_silver_batches(valid_lines(spark, folder, dates), lookup, "business_date", rows)
+    return batches.withColumn("run_ts", nightly_run_ts("business_date"))
 
 
 def nightly_run_ts(date_col: str):
