@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the customer jobs return.
+"""SQL (DuckDB dialect) stating what the customer jobs return.
 
 Each constant computes one job's result from the tables registered as
 views under their own names (customer_feed, landing_files, country_lookup,
@@ -350,6 +350,10 @@ SELECT f.file_id, f.cust_id, f.first_name, f.last_name, f.email, f.phone, f.addr
        f.country_code, f.postal_code, f.updated_at, {ALL_T} AS load_date
 FROM customer_feed f JOIN landing_files l ON f.file_id = l.file_id WHERE l.header = '{HEADER}'"""
 
+REJECTED_LANDING_FILES = f"""
+SELECT file_id, file_name, business_date, header, 'bad_header' AS reason
+FROM landing_files WHERE header IS DISTINCT FROM '{HEADER}'"""
+
 LAND_COUNTRY_LOOKUP = f"SELECT country_code, country_name, region, {ALL_T} AS load_date FROM country_lookup"
 
 CLEAN_COUNTRY_LOOKUP = f"""
@@ -561,6 +565,6 @@ FROM per_file GROUP BY business_date"""
 
 
 def oracle_queries() -> dict[str, str]:
-    """Every reference statement, by job name."""
+    """Every SQL statement, by job name."""
     return {name.lower(): value for name, value in globals().items()
             if name.isupper() and isinstance(value, str) and value.lstrip().upper().startswith(("WITH", "SELECT"))}

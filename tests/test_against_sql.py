@@ -1,4 +1,4 @@
-"""Every customer job against its reference SQL, on the smallest tables."""
+"""Every customer job against its SQL statement, on the smallest tables."""
 
 from __future__ import annotations
 
