@@ -131,29 +131,28 @@ def history_integrity(before: DataFrame, after: DataFrame, spec: DimensionSpec)
     """Findings of a before/after comparison: lost, altered, gap, overlap.
 
     'lost': a before key (surrogate) absent after. 'altered': a closed before
-    row whose columns differ after. 'gap' / 'overlap': in a key's after rows
-    ordered by (valid_from, surrogate key), a row ending before / after the
-    next row starts; the finding names the earlier row.
+    row whose columns differ after. Both come from one full outer join on
+    the surrogate key. 'gap' / 'overlap': in a key's after rows ordered by
+    (valid_from, surrogate key), a row ending before / after the next row
+    starts; the finding names the earlier row.
     """
     sk = spec.surrogate_key
+    key = spec.key[0]
     cols = spec.columns
-    key = spec.key[0] if len(spec.key) == 1 else None
-    lost = (before.join(after.select(sk), sk, "left_anti")
-            .select(F.col(key).alias("cust_id") if key else F.lit(None).alias("cust_id"),
-                    F.col(sk).alias("customer_sk"), F.lit("lost").alias("issue")))
-    closed = before.where(F.col(spec.flag) == F.lit(spec.closed_value))
-    b = closed.select(sk, F.struct(*[F.col(c) for c in cols]).alias("__b"))
+    b = before.select(sk, F.struct(*[F.col(c) for c in cols]).alias("__b"))
     a = after.select(sk, F.struct(*[F.col(c) for c in cols]).alias("__a"))
-    altered = (b.join(a, sk, "inner")
-               .where(~F.col("__b").eqNullSafe(F.col("__a")))
-               .select(F.col(f"__b.{key}").alias("cust_id"), F.col(sk).alias("customer_sk"),
-                       F.lit("altered").alias("issue")))
+    paired = b.join(a, sk, "full_outer").where(F.col("__b").isNotNull())
+    issue = (F.when(F.col("__a").isNull(), F.lit("lost"))
+             .when((F.col(f"__b.{spec.flag}") == F.lit(spec.closed_value))
+                   & ~F.col("__b").eqNullSafe(F.col("__a")), F.lit("altered")))
+    compared = (paired.withColumn("issue", issue).where(F.col("issue").isNotNull())
+                .select(F.col(f"__b.{key}").alias(key), F.col(sk), "issue"))
     w = Window.partitionBy(*spec.key).orderBy(F.col(spec.valid_from), F.col(sk))
     nxt = after.select(*spec.key, sk, spec.valid_to,
                        F.lead(spec.valid_from).over(w).alias("__next"))
-    issue = (F.when(F.col(spec.valid_to) < F.col("__next"), F.lit("gap"))
-             .when(F.col(spec.valid_to) > F.col("__next"), F.lit("overlap")))
-    seams = (nxt.where(F.col("__next").isNotNull()).withColumn("issue", issue)
+    seam = (F.when(F.col(spec.valid_to) < F.col("__next"), F.lit("gap"))
+            .when(F.col(spec.valid_to) > F.col("__next"), F.lit("overlap")))
+    seams = (nxt.where(F.col("__next").isNotNull()).withColumn("issue", seam)
              .where(F.col("issue").isNotNull())
-             .select(F.col(key).alias("cust_id"), F.col(sk).alias("customer_sk"), "issue"))
-    return lost.unionByName(altered).unionByName(seams)
+             .select(F.col(key), F.col(sk), "issue"))
+    return compared.unionByName(seams)
