@@ -10,6 +10,7 @@ the committed result.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -524,14 +525,20 @@ def replay_deliveries_in_order(spark: SparkSession, folder: str, root: str | Non
     root = root or scratch_root(spark)
     store = _store(root, tables)
     # Every date's silver rows from one scan of the feed, stored by date; each
-    # load then reads only its own date's folder.
-    by_date = f"{root}/silver_by_date"
+    # load then reads only its own date's folder. A rerun on the same root
+    # skips the dates already committed.
+    by_date = f"{root}/silver_by_date-{uuid.uuid4().hex[:12]}"
     feed_batches(spark, folder, dates).drop("run_ts").write.partitionBy("business_date").parquet(by_date)
     staged = spark.read.schema(SILVER_BY_DATE_SCHEMA).parquet(by_date)
+    batches = store.committed_batches(spark)
+    done = {r[0] for r in batches.collect()} if batches is not None else set()
     for d in dates or business_dates(spark, tables):
+        batch_id = f"date-{d.isoformat()}"
+        if batch_id in done:
+            continue
         batch = (staged.where(F.col("business_date") == F.lit(d)).drop("business_date")
                  .withColumn("load_date", ts_literal(run_time(d))))
-        gold_load(spark, batch, store, run_time(d), SPEC)
+        gold_load(spark, batch, store, run_time(d), SPEC, batch_id=batch_id)
     return store.read(spark)
 
 

@@ -60,3 +60,15 @@ def test_rebuilt_dimension_obeys_its_laws(spark, small):
     assert per_key.where("count <> 1").count() == 0
     assert per_key.count() == valid_keys.count()
     assert history_integrity(dim.limit(0), dim, CUSTOMER_SPEC).count() == 0
+
+
+def test_replay_rerun_on_the_same_root_skips_committed_dates(spark, small, scratch):
+    from datetime import date
+
+    from dimflow.plans import customer
+    days = [date(2026, 1, 1), date(2026, 1, 2), date(2026, 1, 3)]
+    first = customer.replay_deliveries_in_order(spark, small, root=scratch, dates=days[:2])
+    assert first.count() > 0
+    again = customer.replay_deliveries_in_order(spark, small, root=scratch, dates=days)
+    clean = customer.replay_deliveries_in_order(spark, small, root=f"{scratch}/clean", dates=days)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, clean.collect()))
