@@ -77,13 +77,16 @@ def clean_lookup(bronze_lookup: DataFrame, code: str = "country_code",
 def check_unique_codes(lookup: DataFrame, code: str = "country_code") -> int:
     """Raise when two rows share a code; otherwise return the row count.
 
-    One aggregate over the lookup answers both questions in a single job.
+    NULL codes never match a row in the join, so they cannot repeat a match
+    and are not compared. One aggregate over the lookup answers both
+    questions in a single job.
     """
     per_code = lookup.groupBy(code).agg(F.count(F.lit(1)).alias("n"))
+    repeated = F.col(code).isNotNull() & (F.col("n") > 1)
     row = per_code.agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
-        F.count(F.when(F.col("n") > 1, 1)).alias("repeated"),
-        F.min(F.when(F.col("n") > 1, F.col(code))).alias("example"),
+        F.count(F.when(repeated, 1)).alias("repeated"),
+        F.min(F.when(repeated, F.col(code))).alias("example"),
     ).collect()[0]
     if row["repeated"]:
         raise DuplicateLookupCodeError(

@@ -296,3 +296,8 @@ def test_null_open_end_spec_leaves_open_versions_without_an_end(spark):
     assert rows[("1", "N")] is not None
     assert all(v is None for (k, flag), v in rows.items() if flag == "Y")
     assert len([1 for (_, flag) in rows if flag == "Y"]) == 3
+
+
+def test_lookup_rows_without_a_code_are_not_repeats(spark):
+    lk = clean_lookup(lookup(spark, [(None, "One", "R"), (None, "Two", "R"), ("AA", "Avalon", "North")]))
+    assert check_unique_codes(lk) == 3
