@@ -301,3 +301,31 @@ def test_null_open_end_spec_leaves_open_versions_without_an_end(spark):
 def test_lookup_rows_without_a_code_are_not_repeats(spark):
     lk = clean_lookup(lookup(spark, [(None, "One", "R"), (None, "Two", "R"), ("AA", "Avalon", "North")]))
     assert check_unique_codes(lk) == 3
+
+
+def test_version_at_matches_brute_force_with_gaps_overlaps_and_boundaries(spark):
+    # Key 1: abutting versions; key 2: a gap; key 3: overlapping versions.
+    d = dim(spark, [
+        version(1, "1", flag="N", valid_from=ts(2025, 1, 1), valid_to=ts(2025, 2, 1)),
+        version(2, "1", valid_from=ts(2025, 2, 1)),
+        version(3, "2", flag="N", valid_from=ts(2025, 1, 1), valid_to=ts(2025, 1, 10)),
+        version(4, "2", valid_from=ts(2025, 1, 20)),
+        version(5, "3", flag="N", valid_from=ts(2025, 1, 1), valid_to=ts(2025, 3, 1)),
+        version(6, "3", flag="N", valid_from=ts(2025, 1, 15), valid_to=ts(2025, 1, 20)),
+        version(7, "3", valid_from=ts(2025, 2, 1)),
+    ])
+    probes = [(k, t) for k in ("1", "2", "3", "4") for t in (
+        ts(2024, 12, 31), ts(2025, 1, 1), ts(2025, 1, 12), ts(2025, 1, 16), ts(2025, 1, 20),
+        ts(2025, 2, 1), ts(2025, 2, 15), ts(2025, 3, 1), ts(2026, 1, 1))]
+    records = spark.createDataFrame([(i, k, t) for i, (k, t) in enumerate(probes)],
+                                    "file_id long, cust_id string, updated_at timestamp")
+    got = {(r.cust_id, r.updated_at.replace(tzinfo=OPEN.tzinfo)): r.customer_sk
+           for r in reporting.version_at(records, d, SPEC, "updated_at").collect()}
+    versions = [tuple(r) for r in d.select("customer_sk", "cust_id", "valid_from", "valid_to").collect()]
+
+    def brute(k, t):
+        hits = [sk for sk, key, f, e in versions
+                if key == k and f.replace(tzinfo=OPEN.tzinfo) <= t < e.replace(tzinfo=OPEN.tzinfo)]
+        return max(hits) if hits else None
+
+    assert got == {(k, t): brute(k, t) for k, t in probes}
