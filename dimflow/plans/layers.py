@@ -21,12 +21,12 @@ from dimflow.operators.clean import (
 )
 from dimflow.operators.quality import ReconciliationError, check_metrics, raise_on_failure
 from dimflow.operators.scd2 import initial_load, scd2_merge
-from dimflow.operators.tracking import last_key_value, tracker_record
+from dimflow.operators.tracking import last_key_value
 from dimflow.sources.files import path_exists, read_csv_inferred, read_table
 from dimflow.sources.landing import (
     land_csv_folder, land_customer_lines, land_lookup, lines_with_files, restrict_dates,
 )
-from dimflow.sources.store import DimensionStore, UncommittedRunError
+from dimflow.sources.store import TRACKER_SCHEMA, DimensionStore, UncommittedRunError
 from dimflow.spec import CUSTOMER_HEADER, CUSTOMER_SPEC, UTC, DimensionSpec
 
 
@@ -168,7 +168,9 @@ def gold_load(spark: SparkSession, silver: DataFrame, store: DimensionStore, run
             merge.release()
     if stop_before_commit:
         raise UncommittedRunError(f"stopped after writing {path}, before its tracker row")
-    record = tracker_record(silver, spec, run_ts, counts["last_surrogate_id"])
+    record = spark.createDataFrame(
+        [(spec.table_name, counts["source_rows"], counts["last_surrogate_id"],
+          counts["last_source_updated_at"], run_ts)], TRACKER_SCHEMA)
     store.commit(spark, run_number, record, path, batch_id)
     counts.update(run_number=run_number, dimension_path=path)
     return counts
@@ -184,14 +186,18 @@ def _counts(merged: DataFrame, silver: DataFrame, dim: DataFrame | None, merge,
             spec: DimensionSpec) -> dict:
     """Gate violations and load counts of a merged dimension, from one job."""
     parts = check_metrics(merged, spec).crossJoin(
-        silver.agg(F.count(F.lit(1)).alias("source_rows")))
+        silver.agg(F.count(F.lit(1)).alias("source_rows"),
+                   (F.max(spec.source_time) if spec.source_time else F.lit(None))
+                   .cast("timestamp").alias("last_source_updated_at")))
     if merge is not None:
         parts = parts.crossJoin(merge.stats()).crossJoin(
             dim.agg(F.count(F.lit(1)).alias("before_rows")))
     row = parts.collect()[0].asDict()
     if merge is None:
         row.update(new_rows=row["source_rows"], changed_rows=0, unchanged_rows=0, before_rows=0)
+    last_source = row.pop("last_source_updated_at")
     row = {k: int(v or 0) for k, v in row.items()}
+    row["last_source_updated_at"] = last_source
     row["after_rows"] = row.pop("rows")
     row["last_surrogate_id"] = row.pop("max_key")
     row["source_balanced"] = row["source_rows"] == row["new_rows"] + row["changed_rows"] + row["unchanged_rows"]
