@@ -1,11 +1,12 @@
 """Type 2 history: initial load and merge.
 
-The merge pairs source rows with current versions in one full outer join
-on the business key and derives everything from that single pass: each
-current version is carried or closed, and each new or changed source row
-becomes an open version. History rows (any flag but the current value)
-pass through without a shuffle. Open versions get keys after the last key
-from the range-partitioned numbering in ``keys``.
+The merge joins current versions to the batch's keys and digests (a join
+Spark broadcasts when the batch is small, so the dimension is not
+shuffled): each current version is carried or closed, and the keys that
+matched tell which batch rows are new or changed and become open versions.
+History rows (any flag but the current value) pass through untouched.
+Open versions get keys after the last key from the range-partitioned
+numbering in ``keys``.
 """
 
 from __future__ import annotations
@@ -76,91 +77,79 @@ def open_versions(new: DataFrame, changed: DataFrame, spec: DimensionSpec,
 class MergeResult:
     """The next dimension and the pieces it was built from.
 
-    ``classified`` is persisted; call ``release()`` once the dimension has
-    been written or collected.
+    ``kept`` (the current versions, carried or closed) is persisted; call
+    ``release()`` once the dimension has been written or collected.
     """
 
     dimension: DataFrame
-    classified: DataFrame
+    kept: DataFrame
+    to_open: DataFrame
     history: DataFrame
     opened: DataFrame
-    kept: DataFrame
 
     def release(self) -> None:
-        self.classified.unpersist()
+        self.kept.unpersist()
 
     def stats(self) -> DataFrame:
-        """received/new/changed/unchanged counts of the merge (one row)."""
-        c = self.classified
-        kind = F.col("__kind")
-        opened = F.col("__open")
-        return c.agg(
-            F.count(F.when(opened & (kind == NEW), 1)).alias("new_rows"),
-            F.count(F.when(opened & (kind == CHANGED), 1)).alias("changed_rows"),
-            F.count(F.when(~opened & (kind == UNCHANGED), 1)).alias("unchanged_rows"),
-        )
+        """new / changed / unchanged row counts of the merge (one row)."""
+        opened = self.to_open.agg(
+            F.count(F.when(F.col("__kind") == NEW, 1)).alias("new_rows"),
+            F.count(F.when(F.col("__kind") == CHANGED, 1)).alias("changed_rows"))
+        kept = self.kept.agg(F.count(F.when(F.col("__kind") == UNCHANGED, 1)).alias("unchanged_rows"))
+        return opened.crossJoin(kept)
 
 
 def classify(dim: DataFrame, source: DataFrame, spec: DimensionSpec, run_ts: datetime,
-             strict: bool = False) -> DataFrame:
-    """Carried, closed and to-be-opened rows of a merge, from one full outer join.
-
-    Output: the dimension columns plus ``__open`` (row still needs a key) and
-    ``__kind`` (new / changed / unchanged / absent, from the key's pairing).
+             strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The current versions as carried or closed, and the source rows to open.
+
+    Current versions are joined (left) to the source's keys and digests only.
+    That join can broadcast the source side, which Spark does when it
+    measures the batch as small, so current versions are not shuffled at
+    all; for a large batch it falls back to a sort-merge join. The keys that
+    found a current version (at most one row per source row) then tell which
+    source rows are new and which changed.
+
+    Returns ``(kept, to_open)``: ``kept`` has the dimension columns and
+    ``__kind`` (unchanged / changed / absent); ``to_open`` has the dimension
+    columns without surrogate keys and ``__kind`` (new / changed).
     """
     t = ts_literal(run_ts)
     current, _ = split_current_history(dim, spec)
     keys = list(spec.key)
-    dim_cols = [c for c in spec.columns]
-    tgt = current.select(
-        *keys,
-        F.struct(*[F.col(c) for c in dim_cols]).alias("__t"),
-        target_digest(spec, strict).alias("__th"),
-    )
-    src = source.select(
-        *keys,
-        F.struct(*[F.col(c) for c in spec.tracked + spec.carried]).alias("__s"),
-        digest(spec, strict).alias("__sh"),
-    )
-    j = tgt.join(src, keys, "full_outer")
-    has_t = F.col("__t").isNotNull()
-    has_s = F.col("__s").isNotNull()
-    kind = (F.when(has_t & has_s & (F.col("__th") == F.col("__sh")), F.lit(UNCHANGED))
-            .when(has_t & has_s, F.lit(CHANGED))
-            .when(has_t, F.lit(ABSENT))
-            .otherwise(F.lit(NEW)))
-    j = j.withColumn("__kind", kind)
-    changed = F.col("__kind") == CHANGED
-
-    def kept_field(c: str) -> Column:
-        if c == spec.flag:
-            return F.when(changed, F.lit(spec.closed_value)).otherwise(F.col(f"__t.{c}"))
-        if c in (spec.valid_to, spec.load_date):
-            return F.when(changed, t).otherwise(F.col(f"__t.{c}"))
-        return F.col(f"__t.{c}")
-
-    def opened_field(c: str) -> Column:
-        if c == spec.surrogate_key:
-            return F.lit(None).cast("long")
-        if c in spec.key:
-            return F.col(c)
-        if c == spec.flag:
-            return F.lit(spec.current_value)
-        if c in (spec.valid_from, spec.load_date):
-            return t
-        if c == spec.valid_to:
-            return _open_end(spec)
-        if c == spec.hash_column:
-            return F.col("__sh")
-        return F.col(f"__s.{c}")
-
-    kept = F.struct(*[kept_field(c).alias(c) for c in dim_cols],
-                    F.lit(False).alias("__open"), F.col("__kind").alias("__kind"))
-    opened = F.struct(*[opened_field(c).alias(c) for c in dim_cols],
-                      F.lit(True).alias("__open"), F.col("__kind").alias("__kind"))
-    both = F.array(F.when(has_t, kept),
-                   F.when(has_s & F.col("__kind").isin(NEW, CHANGED), opened))
-    return j.select(F.inline(F.array_compact(both)))
+    src_digests = source.select(*keys, digest(spec, strict).alias("__sh"))
+    tagged = (current.withColumn("__th", target_digest(spec, strict))
+              .join(src_digests, keys, "left"))
+    matched = F.col("__sh").isNotNull()
+    changed = matched & (F.col("__th") != F.col("__sh"))
+    kind = (F.when(changed, F.lit(CHANGED)).when(matched, F.lit(UNCHANGED))
+            .otherwise(F.lit(ABSENT)))
+    kept = tagged.select(
+        *[(F.when(changed, F.lit(spec.closed_value)).otherwise(F.col(c)).alias(c) if c == spec.flag
+           else F.when(changed, t).otherwise(F.col(c)).alias(c)
+           if c in (spec.valid_to, spec.load_date) else F.col(c))
+          for c in spec.columns],
+        kind.alias("__kind"))
+
+    # From ``kept`` (persisted by the merge), so current versions are read once.
+    pairs = (kept.where(F.col("__kind") != ABSENT)
+             .select(*keys, (F.col("__kind") == CHANGED).alias("__changed"))
+             .groupBy(*keys).agg(F.max("__changed").alias("__changed")))
+    src = source.withColumn("__sh", digest(spec, strict)).join(pairs, keys, "left")
+    to_open = src.where(F.col("__changed").isNull() | F.col("__changed"))
+    stamped = {
+        spec.surrogate_key: F.lit(None).cast("long"),
+        spec.flag: F.lit(spec.current_value),
+        spec.valid_from: t,
+        spec.valid_to: _open_end(spec),
+        spec.load_date: t,
+    }
+    if spec.hash_column:
+        stamped[spec.hash_column] = F.col("__sh")
+    to_open = to_open.select(
+        *[stamped[c].alias(c) if c in stamped else F.col(c) for c in spec.columns],
+        F.when(F.col("__changed").isNull(), F.lit(NEW)).otherwise(F.lit(CHANGED)).alias("__kind"))
+    return kept, to_open
 
 
 def scd2_merge(dim: DataFrame, source: DataFrame, spec: DimensionSpec, run_ts: datetime,
@@ -175,13 +164,13 @@ def scd2_merge(dim: DataFrame, source: DataFrame, spec: DimensionSpec, run_ts: d
     if spec.hash_column:
         history = history.withColumn(
             spec.hash_column, F.coalesce(F.col(spec.hash_column), digest(spec)))
-    classified = classify(dim, source, spec, run_ts, strict).persist(StorageLevel.MEMORY_AND_DISK)
-    kept = classified.where(~F.col("__open")).select(*spec.columns)
-    to_open = classified.where(F.col("__open")).select(*spec.columns)
-    opened = assign_keys(to_open, list(spec.key), spec.surrogate_key, last_key).select(*spec.columns)
-    dimension = union_by_name(history.select(*spec.columns), kept, opened)
-    return MergeResult(dimension=dimension, classified=classified, history=history,
-                       opened=opened, kept=kept)
+    kept, to_open = classify(dim, source, spec, run_ts, strict)
+    kept.persist(StorageLevel.MEMORY_AND_DISK)
+    opened = assign_keys(to_open.drop("__kind"), list(spec.key), spec.surrogate_key,
+                         last_key).select(*spec.columns)
+    dimension = union_by_name(history.select(*spec.columns), kept.select(*spec.columns), opened)
+    return MergeResult(dimension=dimension, kept=kept, to_open=to_open, history=history,
+                       opened=opened)
 
 
 def merge_by_parts(dim: DataFrame, source: DataFrame, spec: DimensionSpec, run_ts: datetime,
