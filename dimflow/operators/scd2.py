@@ -77,8 +77,9 @@ def open_versions(new: DataFrame, changed: DataFrame, spec: DimensionSpec,
 class MergeResult:
     """The next dimension and the pieces it was built from.
 
-    ``kept`` (the current versions, carried or closed) is persisted; call
-    ``release()`` once the dimension has been written or collected.
+    ``kept`` (the current versions, carried or closed) and the batch are
+    persisted; call ``release()`` once the dimension has been written or
+    collected.
     """
 
     dimension: DataFrame
@@ -86,70 +87,90 @@ class MergeResult:
     to_open: DataFrame
     history: DataFrame
     opened: DataFrame
+    source: DataFrame
 
     def release(self) -> None:
         self.kept.unpersist()
+        self.source.unpersist()
 
     def stats(self) -> DataFrame:
         """new / changed / unchanged row counts of the merge (one row)."""
         opened = self.to_open.agg(
             F.count(F.when(F.col("__kind") == NEW, 1)).alias("new_rows"),
             F.count(F.when(F.col("__kind") == CHANGED, 1)).alias("changed_rows"))
-        kept = self.kept.agg(F.count(F.when(F.col("__kind") == UNCHANGED, 1)).alias("unchanged_rows"))
+        kept = self.kept.agg(F.count(F.when(~F.col("__open") & (F.col("__kind") == UNCHANGED), 1))
+                             .alias("unchanged_rows"))
         return opened.crossJoin(kept)
 
 
 def classify(dim: DataFrame, source: DataFrame, spec: DimensionSpec, run_ts: datetime,
-             strict: bool = False) -> tuple[DataFrame, DataFrame]:
-    """The current versions as carried or closed, and the source rows to open.
-
-    Current versions are joined (left) to the source's keys and digests only.
-    That join can broadcast the source side, which Spark does when it
-    measures the batch as small, so current versions are not shuffled at
-    all; for a large batch it falls back to a sort-merge join. The keys that
-    found a current version (at most one row per source row) then tell which
-    source rows are new and which changed.
-
-    Returns ``(kept, to_open)``: ``kept`` has the dimension columns and
-    ``__kind`` (unchanged / changed / absent); ``to_open`` has the dimension
-    columns without surrogate keys and ``__kind`` (new / changed).
+             strict: bool = False) -> DataFrame:
+    """Carried, closed and changed-to-open rows of a merge, from one pass over current versions.
+
+    Current versions are joined (left) to the batch. Spark broadcasts the
+    batch when it measures it as small, so current versions are not
+    shuffled; for a large batch it falls back to a sort-merge join. Each
+    current version comes out carried or closed, and a changed key also
+    yields its new open version.
+
+    Output: the dimension columns plus ``__open`` (the row still needs a
+    surrogate key) and ``__kind`` (unchanged / changed / absent).
     """
     t = ts_literal(run_ts)
     current, _ = split_current_history(dim, spec)
     keys = list(spec.key)
-    src_digests = source.select(*keys, digest(spec, strict).alias("__sh"))
-    tagged = (current.withColumn("__th", target_digest(spec, strict))
-              .join(src_digests, keys, "left"))
+    src = source.select(
+        *keys,
+        F.struct(*[F.col(c) for c in spec.tracked + spec.carried]).alias("__s"),
+        digest(spec, strict).alias("__sh"),
+    )
+    tagged = current.withColumn("__th", target_digest(spec, strict)).join(src, keys, "left")
     matched = F.col("__sh").isNotNull()
     changed = matched & (F.col("__th") != F.col("__sh"))
     kind = (F.when(changed, F.lit(CHANGED)).when(matched, F.lit(UNCHANGED))
             .otherwise(F.lit(ABSENT)))
-    kept = tagged.select(
-        *[(F.when(changed, F.lit(spec.closed_value)).otherwise(F.col(c)).alias(c) if c == spec.flag
-           else F.when(changed, t).otherwise(F.col(c)).alias(c)
-           if c in (spec.valid_to, spec.load_date) else F.col(c))
-          for c in spec.columns],
-        kind.alias("__kind"))
-
-    # From ``kept`` (persisted by the merge), so current versions are read once.
-    pairs = (kept.where(F.col("__kind") != ABSENT)
-             .select(*keys, (F.col("__kind") == CHANGED).alias("__changed"))
-             .groupBy(*keys).agg(F.max("__changed").alias("__changed")))
-    src = source.withColumn("__sh", digest(spec, strict)).join(pairs, keys, "left")
-    to_open = src.where(F.col("__changed").isNull() | F.col("__changed"))
-    stamped = {
-        spec.surrogate_key: F.lit(None).cast("long"),
-        spec.flag: F.lit(spec.current_value),
-        spec.valid_from: t,
-        spec.valid_to: _open_end(spec),
-        spec.load_date: t,
-    }
-    if spec.hash_column:
-        stamped[spec.hash_column] = F.col("__sh")
-    to_open = to_open.select(
-        *[stamped[c].alias(c) if c in stamped else F.col(c) for c in spec.columns],
-        F.when(F.col("__changed").isNull(), F.lit(NEW)).otherwise(F.lit(CHANGED)).alias("__kind"))
-    return kept, to_open
+
+    def kept_field(c: str) -> Column:
+        if c == spec.flag:
+            return F.when(changed, F.lit(spec.closed_value)).otherwise(F.col(c))
+        if c in (spec.valid_to, spec.load_date):
+            return F.when(changed, t).otherwise(F.col(c))
+        return F.col(c)
+
+    def opened_field(c: str) -> Column:
+        if c == spec.surrogate_key:
+            return F.lit(None).cast("long")
+        if c in spec.key:
+            return F.col(c)
+        if c == spec.flag:
+            return F.lit(spec.current_value)
+        if c in (spec.valid_from, spec.load_date):
+            return t
+        if c == spec.valid_to:
+            return _open_end(spec)
+        if c == spec.hash_column:
+            return F.col("__sh")
+        return F.col(f"__s.{c}")
+
+    kept = F.struct(*[kept_field(c).alias(c) for c in spec.columns],
+                    F.lit(False).alias("__open"), kind.alias("__kind"))
+    reopened = F.struct(*[opened_field(c).alias(c) for c in spec.columns],
+                        F.lit(True).alias("__open"), kind.alias("__kind"))
+    return tagged.select(F.inline(F.array_compact(F.array(kept, F.when(changed, reopened)))))
+
+
+def new_versions(source: DataFrame, classified: DataFrame, spec: DimensionSpec,
+                 run_ts: datetime) -> DataFrame:
+    """Open versions for batch rows whose key has no current version.
+
+    The keys that found a current version are no more than the batch, so
+    this anti join is small on both sides.
+    """
+    matched = classified.where(~F.col("__open") & (F.col("__kind") != ABSENT)).select(*spec.key)
+    rows = source.join(matched, list(spec.key), "left_anti").select(*spec.attributes)
+    return (stamp_open_version(rows, spec, run_ts)
+            .withColumn(spec.surrogate_key, F.lit(None).cast("long"))
+            .select(*spec.columns, F.lit(True).alias("__open"), F.lit(NEW).alias("__kind")))
 
 
 def scd2_merge(dim: DataFrame, source: DataFrame, spec: DimensionSpec, run_ts: datetime,
@@ -164,13 +185,18 @@ def scd2_merge(dim: DataFrame, source: DataFrame, spec: DimensionSpec, run_ts: d
     if spec.hash_column:
         history = history.withColumn(
             spec.hash_column, F.coalesce(F.col(spec.hash_column), digest(spec)))
-    kept, to_open = classify(dim, source, spec, run_ts, strict)
-    kept.persist(StorageLevel.MEMORY_AND_DISK)
-    opened = assign_keys(to_open.drop("__kind"), list(spec.key), spec.surrogate_key,
+    # The batch is read twice (the join, and the rows of new keys); it is
+    # small next to the dimension, so it is kept rather than recomputed.
+    source = source.persist(StorageLevel.MEMORY_AND_DISK)
+    classified = classify(dim, source, spec, run_ts, strict).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = classified.where(~F.col("__open"))
+    to_open = classified.where(F.col("__open")).unionByName(
+        new_versions(source, classified, spec, run_ts))
+    opened = assign_keys(to_open.drop("__open", "__kind"), list(spec.key), spec.surrogate_key,
                          last_key).select(*spec.columns)
     dimension = union_by_name(history.select(*spec.columns), kept.select(*spec.columns), opened)
-    return MergeResult(dimension=dimension, kept=kept, to_open=to_open, history=history,
-                       opened=opened)
+    return MergeResult(dimension=dimension, kept=classified, to_open=to_open, history=history,
+                       opened=opened, source=source)
 
 
 def merge_by_parts(dim: DataFrame, source: DataFrame, spec: DimensionSpec, run_ts: datetime,

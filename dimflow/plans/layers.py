@@ -160,7 +160,7 @@ def gold_load(spark: SparkSession, silver: DataFrame, store: DimensionStore, run
         if merge is None:
             current, closed = merged, merged.limit(0)
         else:
-            current, closed = _split(merge.kept.select(*spec.columns), spec)
+            current, closed = _split(merge.kept.where(~F.col("__open")).select(*spec.columns), spec)
             current = current.unionByName(merge.opened)
         store.write_run(current, closed, path)
     finally:
