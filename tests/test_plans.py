@@ -59,3 +59,17 @@ def test_latest_record_is_cut_to_one_row_per_key_before_the_shuffle(spark, small
 def test_silver_for_one_date_prunes_landed_files_at_the_scan(spark, small):
     text = plan_of(customer.new_records(spark, small))
     assert "EqualTo(business_date,2026-01-15)" in text
+
+
+def test_a_daily_batch_does_not_shuffle_the_dimension(spark, small, scratch):
+    from datetime import date
+
+    from dimflow.operators.scd2 import classify
+    from dimflow.spec import CUSTOMER_SPEC
+    day = date(2026, 1, 15)
+    customer.silver(spark, small, [day], customer.run_time(day)).write.parquet(f"{scratch}/silver")
+    batch = spark.read.parquet(f"{scratch}/silver")
+    classified = classify(customer.dimension(spark, small), batch, CUSTOMER_SPEC, customer.run_time(day))
+    text = plan_of(classified, "simple")
+    assert "BroadcastHashJoin" in text
+    assert "Exchange hashpartitioning" not in text
