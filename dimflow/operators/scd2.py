@@ -187,7 +187,10 @@ def scd2_merge(dim: DataFrame, source: DataFrame, spec: DimensionSpec, run_ts: d
             spec.hash_column, F.coalesce(F.col(spec.hash_column), digest(spec)))
     # The batch is read twice (the join, and the rows of new keys); it is
     # small next to the dimension, so it is kept rather than recomputed.
+    # Materialising it first gives the join its measured size, on which the
+    # choice to broadcast it rests.
     source = source.persist(StorageLevel.MEMORY_AND_DISK)
+    source.count()
     classified = classify(dim, source, spec, run_ts, strict).persist(StorageLevel.MEMORY_AND_DISK)
     kept = classified.where(~F.col("__open"))
     to_open = classified.where(F.col("__open")).unionByName(
