@@ -30,6 +30,7 @@ from dimflow.sources.files import checkpoint_dir
 
 ARCHIVE_BYTES = 256 << 20  # a new archive begins beyond this
 READ_BYTES = 16 << 20  # of payloads handed over at once
+BROADCAST_DIGESTS = 500_000  # of repeated payloads, about 60 bytes each
 DATA, INDEX = "archive/data.warc", "indexes/index.cdxj"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 ARCHIVES = "archive string, records long"
@@ -101,7 +102,9 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
     rows = rows.withColumn("digest", F.when(F.length("payload") >= least_bytes, F.sha1("payload")))
     firsts = (rows.where("digest IS NOT NULL").groupBy("digest")
               .agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-              .select(F.col("digest").alias("d"), "first"))
+              .select(F.col("digest").alias("d"), "first").checkpoint())
+    if firsts.count() <= BROADCAST_DIGESTS:
+        firsts = F.broadcast(firsts)
     refers = F.when(~F.col("id").eqNullSafe(F.col("first")), F.concat(F.lit("urn:page:"), F.col("first").cast("string")))
     named = (rows.join(firsts, F.col("digest") == F.col("d"), "left")
              .select(F.concat(F.lit("urn:page:"), F.coalesce("name", F.lit(""))).alias("record_id"), "url", "payload",
