@@ -14,9 +14,17 @@ look like boilerplate.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
+from dimflow.llm.wordhash import mix
 from dimflow.sources.files import checkpoint_dir
 
 SURROUNDINGS = 10  # different neighbouring lines that make a template recurring
@@ -25,11 +33,35 @@ LEAST_FIXED = 5  # fixed tokens of a template that has fields other than numbers
 FIXED_SHARE = 0.7
 
 FIELD = "<*>"
-_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*"
+_WITH_DIGIT = re.compile(r"(?<!\S)[^\s0-9]*+[0-9]\S*")
+
+
+def line_tokens(line: str) -> list[str]:
+    """The tokens of a line, each one with a digit as an open field."""
+    return _WITH_DIGIT.sub(FIELD, line).split()
+
+
+def _hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "replace"))
+
+
+def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For every line of a text: its leaf and its own hash (both 0 if it is blank), and a hash of its neighbours."""
+    for batch in batches:
+        rows = []
+        for row, text in zip(batch["row"], batch["text"]):
+            parsed = [line_tokens(line) for line in text.split("\n")]
+            leaf = np.array([_hash(f"{len(t)} {' '.join(t[:LEADING])}") if t else 0 for t in parsed], dtype=np.uint64)
+            code = np.array([_hash(" ".join(t)) if t else 0 for t in parsed], dtype=np.uint64)
+            beside = np.concatenate([[0], code, [0]]).astype(np.uint64)
+            around = mix(mix(beside[:-2]) + beside[2:])
+            rows.append((row, leaf.view(np.int64), code.view(np.int64), around.view(np.int64)))
+        yield pd.DataFrame(rows, columns=["row", "leaf", "code", "around"])
 
 
-def _tokens(line: Column) -> Column:
-    return F.split(F.trim(F.regexp_replace(line, _WITH_DIGIT, FIELD)), r"\s+")
+@F.pandas_udf(ArrayType(StringType()))
+def _tokens(lines: pd.Series) -> pd.Series:
+    return lines.map(line_tokens)
 
 
 def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -43,13 +75,10 @@ def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column
     """
     checkpoint_dir(docs.sparkSession)
     row = F.xxhash64(F.col(id_column), F.col(text_column))
-    lines = (docs.select(row.alias("row"), F.split(text_column, "\n").alias("lines"))
-             .select("row", "lines", F.posexplode("lines").alias("line", "raw"))
-             .select("row", "line", _tokens(F.col("raw")).alias("tokens"),
-                     F.xxhash64(F.get("lines", F.col("line") - 1), F.get("lines", F.col("line") + 1)).alias("around"))
-             .where(F.col("tokens")[0] != ""))
-    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING))
-    placed = lines.select("row", "line", leaf.alias("leaf"), F.xxhash64("tokens").alias("code"), "around").checkpoint()
+    texts = docs.select(row.alias("row"), F.col(text_column).alias("text")).where("text IS NOT NULL")
+    parsed = texts.mapInPandas(_parse, "row long, leaf array<long>, code array<long>, around array<long>").checkpoint()
+    placed = (parsed.select("row", F.posexplode(F.arrays_zip("leaf", "code", "around")).alias("line", "x"))
+              .select("row", "line", "x.leaf", "x.code", "x.around").where("code <> 0"))
     counts = (placed.select("leaf", "code", "around").distinct()
               .groupBy("leaf", "code").agg(F.count("*").alias("n")).checkpoint())
     same = counts.where(F.col("n") >= surroundings).select("code")
@@ -57,10 +86,15 @@ def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column
     # Leaves whose remaining lines could still share a template with fields.
     rest = counts.where(F.col("n") < surroundings)
     leaves = rest.groupBy("leaf").agg(F.sum("n").alias("m")).where(F.col("m") >= surroundings).select("leaf")
-    wording = (lines.where(F.size("tokens") >= LEAST_FIXED)
-               .select(leaf.alias("leaf"), F.xxhash64("tokens").alias("code"), "tokens")
-               .join(leaves, "leaf", "left_semi").dropDuplicates(["leaf", "code"]).join(rest, ["leaf", "code"]))
-    words = wording.select("leaf", "code", "n", F.posexplode("tokens").alias("place", "token")).checkpoint()
+    open_lines = rest.join(leaves, "leaf", "left_semi")
+    wanted = (placed.join(open_lines, ["leaf", "code"]).groupBy("leaf", "code", "n")
+              .agg(F.min(F.struct("row", "line")).alias("at"))
+              .groupBy("at.row").agg(F.collect_list(F.struct("leaf", "code", "n", "at.line")).alias("lines")))
+    words = (texts.join(wanted, "row")
+             .select(F.split("text", "\n").alias("all"), F.explode("lines").alias("l"))
+             .select("l.leaf", "l.code", "l.n", _tokens(F.get("all", F.col("l.line"))).alias("tokens"))
+             .where(F.size("tokens") >= LEAST_FIXED)
+             .select("leaf", "code", "n", F.posexplode("tokens").alias("place", "token")).distinct().checkpoint())
     fixed = (words.groupBy("leaf", "place", "token").agg(F.sum("n").alias("m"))
              .where(F.col("m") >= surroundings).select("leaf", "place", "token", F.lit(1).alias("fixed")))
     shape = F.array_sort(F.collect_list(F.when(F.col("fixed") == 1, F.struct("place", "token"))))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
@@ -23,33 +24,29 @@ LEAST_WORDS = 30
 _UNIT = re.compile(r"\S[^\n]*?(?:[.!?](?=\s)|$)", re.MULTILINE)
 
 
-def _units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Two 64-bit halves of a digest for each unit of a text."""
     for batch in batches:
         found = []
-        for row, doc, text in zip(batch["row"], batch["id"], batch["text"]):
-            for k, unit in enumerate(_UNIT.finditer(text or "")):
-                words = unit.group().lower().split()
-                found.append((row, doc, k, unit.start(), unit.end(), len(words),
-                              xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "replace"))))
-        frame = pd.DataFrame(found, columns=["row", "id", "unit", "start", "end", "words", "digest"])
-        yield frame.astype({"id": "Int64"})
-
-
-def repeated_spans(units: list, least_words: int) -> list[tuple[int, int]]:
-    """(start, end) of runs of neighbouring repeated units with at least ``least_words`` words."""
-    spans, words, last = [], 0, None
-    for unit in [*sorted(units, key=lambda u: u["unit"]), None]:
-        if unit is not None and last is not None and unit["unit"] == last + 1:
-            spans[-1] = (spans[-1][0], unit["end"])
-        else:
-            if spans and words < least_words:
-                spans.pop()
-            if unit is None:
-                break
-            spans.append((unit["start"], unit["end"]))
-            words = 0
-        words, last = words + unit["words"], unit["unit"]
-    return spans
+        for text in batch["text"]:
+            units = (" ".join(unit.lower().split()) for unit in _UNIT.findall(text))
+            raw = b"".join(xxhash.xxh3_128_digest(unit.encode("utf-8", "replace")) for unit in units)
+            found.append(np.frombuffer(raw, dtype=np.int64))
+        yield pd.DataFrame({"row": batch["row"], "id": batch["id"].astype("Int64"), "halves": found})
+
+
+def repeated_spans(text: str, repeated: set[int], least_words: int) -> list[tuple[int, int]]:
+    """(start, end) of runs of repeated units, given by number, with at least ``least_words`` words."""
+    spans, start, words = [], None, 0
+    for number, unit in enumerate(_UNIT.finditer(text)):
+        if number in repeated:
+            start = unit.start() if start is None else start
+            end, words = unit.end(), words + len(unit.group().split())
+        elif start is not None:
+            if words >= least_words:
+                spans.append((start, end))
+            start, words = None, 0
+    return [*spans, (start, end)] if start is not None and words >= least_words else spans
 
 
 def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -63,32 +60,35 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
     """
     checkpoint_dir(docs.sparkSession)
     row = F.xxhash64(F.col(id_column), F.col(text_column))
-    units = (docs.select(row.alias("row"), F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-             .mapInPandas(_units, "row long, id long, unit int, start int, end int, words int, digest binary")
-             .checkpoint())
-    place = F.struct("id", "start")
-    firsts = (units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-              .where("n > 1").select("digest", "first"))
-    repeats = (units.join(firsts, "digest").where(~place.eqNullSafe(F.col("first")))
-               .dropDuplicates(["row", "unit"]).groupBy("row")
-               .agg(F.collect_list(F.struct("unit", "start", "end", "words")).alias("__units")))
+    digests = (docs.where(F.col(text_column).isNotNull())
+               .select(row.alias("row"), F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+               .mapInPandas(_digests, "row long, id long, halves array<long>").checkpoint())
+    units = (digests.where(F.size("halves") > 0)
+             .select("row", "id", "halves", F.explode(F.sequence(F.lit(0), F.size("halves") - 1, F.lit(2))).alias("half"))
+             .select("row", "id", F.shiftright("half", 1).alias("unit"), F.get("halves", F.col("half")).alias("a"),
+                     F.get("halves", F.col("half") + 1).alias("b")))
+    place = F.struct("id", "row", "unit")
+    firsts = (units.groupBy("a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+              .where("n > 1").select("a", "b", "first"))
+    repeats = (units.join(firsts, ["a", "b"]).where(~place.eqNullSafe(F.col("first")))
+               .groupBy("row").agg(F.collect_set("unit").alias("__units")))
     own = docs.drop("removed").withColumn("__row", row)
     joined = own.join(repeats, F.col("__row") == F.col("row"), "left").drop("__row", "row")
 
-    @F.pandas_udf("array<struct<start:long,end:long>>")
-    def spans(units: pd.Series) -> pd.Series:
-        return pd.Series([[{"start": a, "end": b} for a, b in repeated_spans(list(u), least_words)]
-                          if u is not None else [] for u in units])
-
-    @F.pandas_udf("string")
-    def without(texts: pd.Series, removed: pd.Series) -> pd.Series:
-        kept = []
-        for text, cuts in zip(texts, removed):
-            for cut in reversed(list(cuts)):
-                text = text[:cut["start"]] + text[cut["end"]:].removeprefix("\n")
+    @F.pandas_udf("struct<text:string,removed:array<struct<start:long,end:long>>>")
+    def cut(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
+        kept, removed = [], []
+        for text, numbers in zip(texts, repeated):
+            spans = repeated_spans(text, set(numbers), least_words)
+            for start, end in reversed(spans):
+                text = text[:start] + text[end:].removeprefix("\n")
             kept.append(text)
-        return pd.Series(kept, dtype=object)
-
-    marked = joined.withColumn("removed", spans("__units")).drop("__units")
-    return marked.withColumn(text_column, F.when(F.size("removed") > 0, without(text_column, "removed"))
-                             .otherwise(F.col(text_column)))
+            removed.append([{"start": start, "end": end} for start, end in spans])
+        return pd.DataFrame({"text": kept, "removed": removed})
+
+    none = F.struct(F.col(text_column).alias("text"), F.array().cast("array<struct<start:long,end:long>>").alias("removed"))
+    # Texts without repeats don't go through Python.
+    some = joined.where("__units IS NOT NULL").withColumn("__cut", cut(F.col(text_column), F.col("__units")))
+    rest = joined.where("__units IS NULL").withColumn("__cut", none)
+    return (some.unionByName(rest).withColumn(text_column, F.col("__cut.text"))
+            .withColumn("removed", F.col("__cut.removed")).drop("__cut", "__units"))
