@@ -22,17 +22,20 @@ def fingerprint_stability(docs: DataFrame, id_column: str = "doc_id", text_colum
     empty table gives an empty result.
     """
     text = F.coalesce(text_column, F.lit(""))
-    own = docs.select(F.xxhash64(F.col(id_column), F.col(text_column)).alias("row"),
-                      F.col(id_column).alias("id"), text.alias("text"))
-    sizes = own.select("row", "id", F.char_length("text").cast("long").alias("n")).dropDuplicates(["row"])
+    row = F.xxhash64(F.col(id_column), F.col(text_column)).alias("row")
+    own = docs.select(row, text.alias("text"))
+    sizes = (docs.select(row, F.col(id_column).alias("id"), F.char_length(text).cast("long").alias("n"))
+             .dropDuplicates(["row"]))
     numbered = assign_keys(sizes, [F.col("id").desc_nulls_last(), "row"], "number")
     last = numbered.agg(F.max("number")).scalar()
     givers = numbered.select(F.col("number").alias("next"), F.col("row").alias("giver"))
     order = (numbered.withColumn("next", F.when(F.col("number") == last, 1).otherwise(F.col("number") + 1))
-             .join(givers, "next").select("row", "giver", "n", F.floor(F.col("n") / 3).alias("lent")).checkpoint())
+             .join(givers, "next").select("row", "giver", "id", "n", F.floor(F.col("n") / 3).alias("lent")).checkpoint())
 
-    lent = (own.select(F.col("row").alias("giver"), "text").join(order, "giver").dropDuplicates(["row"])
-            .select("row", "n", "giver", "lent", F.substr("text", F.lit(1), F.col("lent").cast("int")).alias("begin")))
+    # Both joins read the same shuffle of texts; of the next document only the part that is lent moves again.
+    lent = (own.select(F.col("row").alias("giver"), "text").join(order, "giver")
+            .select("row", "id", "n", "giver", "lent", F.substr("text", F.lit(1), F.col("lent").cast("int")).alias("begin"))
+            .dropDuplicates(["row"]))
     lexicon = band_lexicon(docs, text_column)
     edited = F.concat(F.substr("text", F.lit(1), (F.col("n") - F.col("lent")).cast("int")), F.col("begin"))
     marked = (own.join(lent, "row").withColumn("lexicon", lexicon)

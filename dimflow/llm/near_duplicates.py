@@ -17,6 +17,10 @@ Candidates are confirmed on full sets, without listing the pairs of a bucket:
 Step 3 is the exact way for what step 2 leaves open. Its work grows with the
 square of the number of texts in such a bucket that are alike, but not alike
 enough to link.
+
+Compared sets hold every shingle as 32 bits. Two sets of 500 shingles seem to
+share one too many once in 17,000 comparisons, which matters only to a pair
+that is a single shingle short of linking.
 """
 
 from __future__ import annotations
@@ -31,13 +35,14 @@ from pyspark.sql import functions as F
 
 from dimflow.llm.components import connected_components
 from dimflow.llm.wordhash import mix, odd_numbers, shingle_set, word_hashes
-from dimflow.sources.files import checkpoint_dir
+from dimflow.sources.files import checkpoint_dir, scratch_root
 
 COLLECTIONS = 12
 HASHES = 3  # minhashes in a collection
 BLOCK_SHINGLES = 1_000_000  # of one half of a block
 BLOCK_SETS = 800
 TILE = 4096  # shingles compared at a time inside a block
+BROADCAST_IDS = 1_000_000  # of candidates, 8 bytes each
 
 _MULTIPLIERS = odd_numbers(COLLECTIONS * HASHES, 11)[:, None]
 _OFFSETS = odd_numbers(COLLECTIONS * HASHES, 12)[:, None]
@@ -72,7 +77,8 @@ def _signatures(width: int):
 def _sets(width: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingle_set(word_hashes(t), width).view(np.int64) for t in batch["text"]]
+            sets = [(shingle_set(word_hashes(t), width) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                    for t in batch["text"]]
             yield pd.DataFrame({"id": batch["id"], "n": [len(s) for s in sets], "shingles": sets})
     return run
 
@@ -139,20 +145,25 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     keys = [F.xxhash64(F.col("bands")[i], F.col("bands")[j], F.lit(i * COLLECTIONS + j))
             for i, j in combinations(range(COLLECTIONS), 2)]
     rows = classes.select("rep", "n", F.explode(F.array(*keys)).alias("key"))
-    buckets = (rows.groupBy("key").agg(F.min("rep").alias("pivot"), F.count("*").alias("members"))
+    buckets = (rows.groupBy("key").agg(F.min(F.struct("rep", "n")).alias("pivot"), F.count("*").alias("members"))
                .where("members > 1"))
-    members = rows.join(buckets, "key").checkpoint()
-    pairs = members.where("rep <> pivot").select("rep", "pivot").distinct()
-    wanted = (members.select(F.col("rep").alias("id"))
-              .unionByName(members.select(F.col("pivot").alias("id"))).distinct())
-    sets = (texts.join(wanted, "id").mapInPandas(_sets(width), "id long, n long, shingles array<long>")
+    path = f"{scratch_root(docs.sparkSession)}/buckets"
+    rows.join(buckets, "key").write.parquet(path)  # many small rows, which Parquet packs better than a checkpoint
+    members = docs.sparkSession.read.parquet(path)
+    similar_size = 100 * F.least("n", "pivot.n") >= percent * F.greatest("n", "pivot.n")
+    pairs = (members.where((F.col("rep") != F.col("pivot.rep")) & similar_size)
+             .select("rep", F.col("pivot.rep").alias("pivot")).distinct().checkpoint())
+    wanted = (members.where("members > 2").select(F.col("rep").alias("id"))
+              .unionByName(pairs.select(F.explode(F.array("rep", "pivot")).alias("id"))).distinct().checkpoint())
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
+    sets = (texts.join(wanted, "id").mapInPandas(_sets(width), "id long, n long, shingles array<int>")
             .checkpoint())
 
     left = sets.select(F.col("id").alias("rep"), F.col("n").alias("n1"), F.col("shingles").alias("s1"))
     right = sets.select(F.col("id").alias("pivot"), F.col("n").alias("n2"), F.col("shingles").alias("s2"))
     common = F.size(F.array_intersect("s1", "s2"))
     links = (pairs.join(left, "rep").join(right, "pivot")
-             .where(100 * F.least("n1", "n2") >= percent * F.greatest("n1", "n2"))
              .where(100 * common >= percent * (F.col("n1") + F.col("n2") - common))
              .select(F.col("rep").alias("a"), F.col("pivot").alias("b")))
     first = connected_components(links)
