@@ -46,14 +46,16 @@ def _hash(text: str) -> int:
 
 
 def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For every line of a text: its leaf and its own hash (both 0 if it is blank), and a hash of its neighbours."""
+    """For every line of a text: its leaf and its own hash (both 0 without a fixed token), and a hash of its neighbours."""
     for batch in batches:
         rows = []
         for row, text in zip(batch["row"], batch["text"]):
-            parsed = [line_tokens(line) for line in text.split("\n")]
+            lines = text.split("\n")
+            parsed = [line_tokens(line) for line in lines]
+            parsed = [t if set(t) != {FIELD} else [] for t in parsed]
             leaf = np.array([_hash(f"{len(t)} {' '.join(t[:LEADING])}") if t else 0 for t in parsed], dtype=np.uint64)
             code = np.array([_hash(" ".join(t)) if t else 0 for t in parsed], dtype=np.uint64)
-            beside = np.concatenate([[0], code, [0]]).astype(np.uint64)
+            beside = np.array([0, *map(_hash, lines), 0], dtype=np.uint64)
             around = mix(mix(beside[:-2]) + beside[2:])
             rows.append((row, leaf.view(np.int64), code.view(np.int64), around.view(np.int64)))
         yield pd.DataFrame(rows, columns=["row", "leaf", "code", "around"])
@@ -68,7 +70,8 @@ def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column
                          surroundings: int = SURROUNDINGS) -> DataFrame:
     """``docs`` without lines whose template recurs, and ``dropped_lines``, their line numbers from 0.
 
-    Other lines keep their order and wording. Blank lines are never dropped.
+    Other lines keep their order and wording. Blank lines, and lines of
+    numbers alone, are never dropped.
     A NULL text stays NULL; a text whose lines all recur becomes empty. Rows
     that repeat an id and a text are treated alike. A ``dropped_lines`` column
     of ``docs`` is replaced. An empty table gives an empty result.
