@@ -135,6 +135,8 @@ def classify(dim: DataFrame, source: DataFrame, spec: DimensionSpec, run_ts: dat
             return F.when(changed, F.lit(spec.closed_value)).otherwise(F.col(c))
         if c in (spec.valid_to, spec.load_date):
             return F.when(changed, t).otherwise(F.col(c))
+        if c == spec.hash_column:
+            return F.coalesce(F.col(c), F.col("__th"))
         return F.col(c)
 
     def opened_field(c: str) -> Column:

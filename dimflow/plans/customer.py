@@ -26,7 +26,7 @@ from dimflow.plans.layers import (
     CustomerTables, LayerPaths, bronze_layer, business_dates, clean_lookup_layer,
     daily_load_run as run_daily, gold_load, run_time, silver_from_lines,
 )
-from dimflow.sources.files import read_table, scratch_root
+from dimflow.sources.files import read_if_exists, read_table, scratch_root
 from dimflow.sources.landing import land_lookup, lines_with_files, restrict_dates
 from dimflow.sources.store import DimensionStore, UncommittedRunError, dimension_schema
 from dimflow.spec import CUSTOMER_SPEC, FEED_COLUMNS, OPEN_END, SILVER_COLUMNS, UTC
@@ -261,7 +261,10 @@ def expire_changed_versions(spark: SparkSession, folder: str, business_date: dat
 
 def _last_key(spark: SparkSession, folder: str) -> DataFrame:
     """One row: the last surrogate key in use (computed inside the job that needs it)."""
-    return tracking.last_surrogate_key(tracker(spark, folder), dimension(spark, folder), SPEC, spark)
+    """The last key in use; a missing tracker or dimension holds none, and 0 stands for no key at all."""
+    t = _tables(folder)
+    return tracking.last_surrogate_key(read_if_exists(spark, t.tracker),
+                                       read_if_exists(spark, t.dimension, dimension_schema(SPEC)), SPEC, spark)
 
 
 def open_new_versions(spark: SparkSession, folder: str, business_date: date = DEFAULT_DATE) -> DataFrame:
@@ -351,7 +354,7 @@ def continue_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def last_surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
-    return tracking.last_surrogate_key(tracker(spark, folder), dimension(spark, folder), SPEC, spark)
+    return _last_key(spark, folder)
 
 
 def high_water_marks(spark: SparkSession, folder: str) -> DataFrame:

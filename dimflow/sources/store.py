@@ -31,7 +31,7 @@ from pyspark.sql.types import (
     LongType, StringType, StructField, StructType, TimestampType,
 )
 
-from dimflow.sources.files import path_exists, read_table
+from dimflow.sources.files import path_exists, read_if_exists, read_table
 from dimflow.spec import DimensionSpec
 
 TRACKER_SCHEMA = StructType([
@@ -128,11 +128,13 @@ class DimensionStore:
         if latest is None:
             if self.seed_dimension is None:
                 return None
-            return read_table(spark, self.seed_dimension, schema).select(*self.spec.columns)
+            seed = read_if_exists(spark, self.seed_dimension, schema)
+            return None if seed is None else seed.select(*self.spec.columns)
         parts = [f"{latest['dimension_path']}/current", *latest["closed_paths"]]
         dim = spark.read.schema(schema).parquet(*parts).select(*self.spec.columns)
-        if self.seed_dimension is not None:
-            seed = read_table(spark, self.seed_dimension, schema).select(*self.spec.columns)
+        seed = None if self.seed_dimension is None else read_if_exists(spark, self.seed_dimension, schema)
+        if seed is not None:
+            seed = seed.select(*self.spec.columns)
             flag = F.col(self.spec.flag)
             dim = seed.where(~flag.eqNullSafe(F.lit(self.spec.current_value))).unionByName(dim)
         return dim
