@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +28,8 @@ from dimflow.plans.layers import (
     daily_load_run as run_daily, gold_load, run_time, silver_from_lines,
 )
 from dimflow.sources.files import read_if_exists, read_table, scratch_root
-from dimflow.sources.landing import land_lookup, lines_with_files, restrict_dates
-from dimflow.sources.store import DimensionStore, UncommittedRunError, dimension_schema
+from dimflow.sources.landing import land_lookup, lines_near, lines_with_files, refused_files, restrict_dates
+from dimflow.sources.store import DimensionStore, UncommittedRunError, read_dimension
 from dimflow.spec import CUSTOMER_SPEC, FEED_COLUMNS, OPEN_END, SILVER_COLUMNS, UTC
 
 SPEC = CUSTOMER_SPEC
@@ -53,7 +54,10 @@ def _tables(folder: str) -> CustomerTables:
 def dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The committed customer dimension of ``folder``, in stored column order."""
     t = _tables(folder)
-    return read_table(spark, t.dimension, dimension_schema(SPEC)).select(*SPEC.columns)
+    dim = read_dimension(spark, t.dimension, SPEC)
+    if dim is None:
+        raise FileNotFoundError(f"no dimension at {t.dimension}")
+    return dim
 
 
 def tracker(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,8 +67,8 @@ def tracker(spark: SparkSession, folder: str) -> DataFrame:
 def landed(spark: SparkSession, folder: str, dates: Sequence[date] | None = None,
            how: str = "inner") -> DataFrame:
     t = _tables(folder)
-    files = restrict_dates(read_table(spark, t.files), dates)
-    return lines_with_files(read_table(spark, t.feed), files, how)
+    files, feed = restrict_dates(read_table(spark, t.files), dates), read_table(spark, t.feed)
+    return lines_with_files(feed if dates is None else lines_near(feed, files), files, how)
 
 
 def valid_lines(spark: SparkSession, folder: str, dates: Sequence[date] | None = None) -> DataFrame:
@@ -99,12 +103,9 @@ def land_customer_files(spark: SparkSession, folder: str, run_ts: datetime = ALL
     return read_table(spark, out.bronze_customers)
 
 
-def rejected_landing_files(spark: SparkSession, folder: str, run_ts: datetime = ALL_DATES_RUN,
-                           root: str | None = None) -> DataFrame:
-    """Files the bronze layer refused for their header, by name."""
-    out = LayerPaths(root or scratch_root(spark))
-    bronze_layer(spark, _tables(folder), out, run_ts)
-    return read_table(spark, out.bronze_rejected_files)
+def rejected_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files the bronze layer refuses for their header, by name."""
+    return refused_files(read_table(spark, _tables(folder).files))
 
 
 def land_country_lookup(spark: SparkSession, folder: str, run_ts: datetime = ALL_DATES_RUN,
@@ -260,11 +261,10 @@ def expire_changed_versions(spark: SparkSession, folder: str, business_date: dat
 
 
 def _last_key(spark: SparkSession, folder: str) -> DataFrame:
-    """One row: the last surrogate key in use (computed inside the job that needs it)."""
     """The last key in use; a missing tracker or dimension holds none, and 0 stands for no key at all."""
     t = _tables(folder)
     return tracking.last_surrogate_key(read_if_exists(spark, t.tracker),
-                                       read_if_exists(spark, t.dimension, dimension_schema(SPEC)), SPEC, spark)
+                                       read_dimension(spark, t.dimension, SPEC), SPEC, spark)
 
 
 def open_new_versions(spark: SparkSession, folder: str, business_date: date = DEFAULT_DATE) -> DataFrame:
@@ -287,7 +287,7 @@ def scd2_merge(spark: SparkSession, folder: str, business_date: date = DEFAULT_D
 
 def scd2_merge_stored_hash(spark: SparkSession, folder: str, business_date: date = DEFAULT_DATE) -> DataFrame:
     spec = SPEC.with_(hash_column="hash_value")
-    dim = dimension(spark, folder).withColumn("hash_value", row_hash(SPEC.tracked))
+    dim = dimension(spark, folder).withColumn("hash_value", F.lit(None).cast("string"))
     return _merge(spark, folder, business_date, spec, dim).dimension.select(*spec.columns)
 
 
@@ -304,8 +304,9 @@ def merge_stats(spark: SparkSession, folder: str, business_date: date = DEFAULT_
     after = m.dimension.agg(F.count(F.lit(1)).alias("final_rows"),
                             F.count(F.when(flag, 1)).alias("current_after"))
     s = m.stats()
-    return (s.crossJoin(before).crossJoin(after).select(
-        (F.col("new_rows") + F.col("changed_rows") + F.col("unchanged_rows")).cast("long").alias("received"),
+    received = m.source.agg(F.count(F.lit(1)).alias("received"))
+    return (s.crossJoin(received).crossJoin(before).crossJoin(after).select(
+        F.col("received").cast("long"),
         F.col("current_before").cast("long"), F.col("history_before").cast("long"),
         F.col("new_rows").cast("long"), F.col("changed_rows").cast("long"),
         F.col("unchanged_rows").cast("long"), F.col("final_rows").cast("long"),
@@ -460,10 +461,7 @@ def _load_batch(spark: SparkSession, tables: CustomerTables, root: str, store: D
     """
     out = LayerPaths(f"{root}/{tag}")
     lookup, rows = lookup or silver_lookup(spark, _folder_of(tables), run_ts)
-    lines = clean.split_valid(clean.validate_records(
-        lines_with_files(read_table(spark, tables.feed),
-                         restrict_dates(read_table(spark, tables.files), dates)),
-        clean.customer_rules()))[0]
+    lines = valid_lines(spark, _folder_of(tables), dates)
     clean.build_silver(lines, lookup, run_ts, rows).write.mode("errorifexists").parquet(out.silver_customers)
     batch = read_table(spark, out.silver_customers)
     return gold_load(spark, batch, store, run_ts, SPEC, stop_before_commit=stop_before_commit)
@@ -483,8 +481,10 @@ def initial_dimension_load(spark: SparkSession, folder: str, business_date: date
 
 
 def incremental_dimension_load(spark: SparkSession, folder: str, business_date: date = DEFAULT_DATE,
-                               root: str | None = None) -> DataFrame:
+                               root: str | None = None, dimension_path: str | None = None) -> DataFrame:
+    """Load one business date into the folder's dimension, or into the one at ``dimension_path``."""
     tables = _tables(folder)
+    tables = replace(tables, dimension=dimension_path or tables.dimension)
     root = root or scratch_root(spark)
     store = _store(root, tables)
     _load_batch(spark, tables, root, store, [business_date], run_time(business_date), "batch")
@@ -533,8 +533,7 @@ def replay_deliveries_in_order(spark: SparkSession, folder: str, root: str | Non
     by_date = f"{root}/silver_by_date-{uuid.uuid4().hex[:12]}"
     feed_batches(spark, folder, dates).drop("run_ts").write.partitionBy("business_date").parquet(by_date)
     staged = spark.read.schema(SILVER_BY_DATE_SCHEMA).parquet(by_date)
-    batches = store.committed_batches(spark)
-    done = {r[0] for r in batches.collect()} if batches is not None else set()
+    done = set(store.committed_batches(spark))
     for d in dates or business_dates(spark, tables):
         batch_id = f"date-{d.isoformat()}"
         if batch_id in done:

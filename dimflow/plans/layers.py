@@ -24,7 +24,7 @@ from dimflow.operators.scd2 import initial_load, scd2_merge
 from dimflow.operators.tracking import last_key_value
 from dimflow.sources.files import path_exists, read_csv_inferred, read_table
 from dimflow.sources.landing import (
-    land_csv_folder, land_customer_lines, land_lookup, lines_with_files, restrict_dates,
+    land_csv_folder, land_customer_lines, land_lookup, lines_near, lines_with_files, restrict_dates,
 )
 from dimflow.sources.store import TRACKER_SCHEMA, DimensionStore, UncommittedRunError
 from dimflow.spec import CUSTOMER_HEADER, CUSTOMER_SPEC, UTC, DimensionSpec
@@ -90,7 +90,8 @@ def bronze_layer(spark: SparkSession, tables: CustomerTables, out: LayerPaths, r
         if not path_exists(spark, p):
             raise FileNotFoundError(f"landing location does not exist: {p}")
     files = restrict_dates(read_table(spark, tables.files), dates)
-    landed, rejected = land_customer_lines(read_table(spark, tables.feed), files, run_ts)
+    feed = read_table(spark, tables.feed)
+    landed, rejected = land_customer_lines(feed if dates is None else lines_near(feed, files), files, run_ts)
     landed.write.mode("errorifexists").parquet(out.bronze_customers)
     rejected.write.mode("errorifexists").parquet(out.bronze_rejected_files)
     land_lookup(read_table(spark, tables.lookup), run_ts).write.mode("errorifexists").parquet(out.bronze_lookup)
@@ -130,18 +131,20 @@ def silver_layer(spark: SparkSession, tables: CustomerTables, out: LayerPaths,
 
 def gold_load(spark: SparkSession, silver: DataFrame, store: DimensionStore, run_ts: datetime,
               spec: DimensionSpec = CUSTOMER_SPEC, batch_id: str | None = None,
-              stop_before_commit: bool = False) -> dict:
+              stop_before_commit: bool = False, after_run: int | None = None) -> dict:
     """Initial or incremental load of ``silver`` into ``store``, gated and tracked.
 
     Only a missing dimension means a first load. The merged dimension is
     gated before anything is written, written to a new attempt folder (never
     over its input), and committed by its tracker row. ``silver`` should be
-    a stored table: it is read by several jobs. Returns the run's counts.
+    a stored table: it is read by several jobs. ``after_run`` is the run this
+    load continues (0: the state before any run), by default the latest; runs
+    after it are replaced. Returns the run's counts.
     """
     run_ts = as_utc(run_ts)
-    latest = store.latest_commit(spark)
-    dim = store.read(spark, latest)
-    tracker = store.tracker(spark)
+    runs = store.runs(spark, after_run)
+    dim = store.read(spark, runs)
+    tracker = store.tracker(spark, runs)
     merge = None
     if dim is None:
         merged = initial_load(silver, spec, run_ts)
@@ -155,7 +158,7 @@ def gold_load(spark: SparkSession, silver: DataFrame, store: DimensionStore, run
         raise_on_failure(counts)
         if merge is not None and not (counts["source_balanced"] and counts["target_balanced"]):
             raise ReconciliationError(f"merge does not balance: {counts}")
-        run_number = 1 if latest is None else int(latest["run_number"]) + 1
+        run_number = max((r["run_number"] for r in store.log(spark)), default=0) + 1
         path = store.new_attempt_path(run_number)
         if merge is None:
             current, closed = merged, merged.limit(0)
@@ -171,7 +174,7 @@ def gold_load(spark: SparkSession, silver: DataFrame, store: DimensionStore, run
     record = spark.createDataFrame(
         [(spec.table_name, counts["source_rows"], counts["last_surrogate_id"],
           counts["last_source_updated_at"], run_ts)], TRACKER_SCHEMA)
-    store.commit(spark, run_number, record, path, batch_id)
+    store.commit(spark, run_number, record, path, batch_id, runs[-1]["run_number"] if runs else 0)
     counts.update(run_number=run_number, dimension_path=path)
     return counts
 

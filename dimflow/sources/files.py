@@ -53,14 +53,6 @@ def read_if_exists(spark: SparkSession, path: str,
     return read_table(spark, path, schema)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
-                partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether anything exists at ``path`` on its file system."""
     try:

@@ -2,8 +2,8 @@
 
 Landed customer data comes as two tables: one row per landed file (its
 name, business date, arrival time and header line) and one row per data
-line, tagged with the file it came from. ``read_landed_csv`` builds the
-same shape from a folder of CSV extracts.
+line, tagged with the file it came from. ``land_csv_folder``
+lands a folder of CSV extracts.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimflow.functions.time import ts_literal
-from dimflow.sources.files import read_csv_raw
 from dimflow.spec import CUSTOMER_HEADER, FEED_COLUMNS
 
 FILE_COLUMNS = ("file_name", "business_date", "landed_at", "header")
@@ -31,6 +30,16 @@ def lines_with_files(feed: DataFrame, files: DataFrame, how: str = "inner") -> D
     return feed.join(files.select("file_id", *FILE_COLUMNS), "file_id", how)
 
 
+def lines_near(feed: DataFrame, files: DataFrame) -> DataFrame:
+    """Lines whose file id lies between the least and the greatest of ``files``.
+
+    The range reaches the scan of the feed, which then skips what was landed
+    before and after. Join the result to ``files``: the range may hold others.
+    """
+    low, high = files.agg(F.min("file_id"), F.max("file_id")).first()
+    return feed.where(F.col("file_id").between(F.lit(low), F.lit(high)))
+
+
 def restrict_dates(files: DataFrame, dates: Sequence[date] | None) -> DataFrame:
     """Landed files of the given business dates (all when ``dates`` is None)."""
     if dates is None:
@@ -51,12 +60,15 @@ def land_customer_lines(feed: DataFrame, files: DataFrame, run_ts: datetime,
     header are returned as the second table and land nothing.
     """
     accepted = files.where(header_ok(header)).select("file_id")
-    rejected = files.where(~header_ok(header)).select(
-        "file_id", "file_name", "business_date", "header",
-        F.lit("bad_header").alias("reason"))
     landed = (feed.join(accepted, "file_id", "left_semi")
               .select("file_id", *FEED_COLUMNS, ts_literal(run_ts).alias("load_date")))
-    return landed, rejected
+    return landed, refused_files(files, header)
+
+
+def refused_files(files: DataFrame, header: str = CUSTOMER_HEADER) -> DataFrame:
+    """Landed files with any other header than ``header``, by name."""
+    return files.where(~header_ok(header)).select(
+        "file_id", "file_name", "business_date", "header", F.lit("bad_header").alias("reason"))
 
 
 def land_lookup(lookup: DataFrame, run_ts: datetime) -> DataFrame:
@@ -64,15 +76,6 @@ def land_lookup(lookup: DataFrame, run_ts: datetime) -> DataFrame:
     return lookup.select(*lookup.columns, ts_literal(run_ts).alias("load_date"))
 
 
-def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of every CSV extract under ``path``, with the file each came from.
-
-    Headers are checked against the expected column names; a file with
-    columns in another order fails the read rather than loading by position.
-    """
-    return read_csv_raw(spark, path).withColumn("file_name", F.col("_metadata.file_path"))
-
-
 FEED_DDL = ", ".join(f"{c} STRING" for c in FEED_COLUMNS)
 
 
@@ -83,7 +86,8 @@ def land_csv_folder(spark: SparkSession, path: str, run_ts: datetime,
     Each file's header is checked on its own: files whose first line is not
     exactly ``header`` land nothing and are returned by name with the header
     they carry. Lines of accepted files are parsed as text columns (empty
-    fields are NULL, spaces are kept) and stamped with ``run_ts``.
+    fields are NULL, spaces are kept) and stamped with ``run_ts``. Blank lines
+    land nothing.
 
     The whole folder is read once as lines. A file's header is the first line
     of the block that starts at byte 0 of the file: the line with the
@@ -100,7 +104,7 @@ def land_csv_folder(spark: SparkSession, path: str, run_ts: datetime,
              .agg(F.min_by("value", "__pos").alias("header"), F.min("__pos").alias("__head_pos")))
     tagged = lines.join(heads, "file_name", "inner")
     body = tagged.where(~(F.col("__first_block") & (F.col("__pos") == F.col("__head_pos"))))
-    accepted = body.where(F.col("header") == F.lit(header))
+    accepted = body.where((F.col("header") == F.lit(header)) & F.col("value").rlike(r"[^\x00-\x20]"))
     options = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     parsed = accepted.select("file_name", F.from_csv("value", FEED_DDL, options).alias("r"))
     landed = parsed.select("file_name", *[F.col(f"r.{c}").alias(c) for c in FEED_COLUMNS],

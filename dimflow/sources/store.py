@@ -17,6 +17,10 @@ its tracker row, which names the attempt. Readers follow the tracker rows of
 committed runs only, so a run that stops between the two writes is never
 seen, and a rerun simply writes a new attempt. Nothing is ever written over
 a table a run reads. The convention assumes one writer per store.
+
+A run names the run it continues. A load that has to be done again, because
+more of its input arrived, continues the run before it; the runs it replaces
+stay on disk but no longer belong to the dimension.
 """
 
 from __future__ import annotations
@@ -25,13 +29,13 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    LongType, StringType, StructField, StructType, TimestampType,
+    DateType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
-from dimflow.sources.files import path_exists, read_if_exists, read_table
+from dimflow.sources.files import path_exists, read_table
 from dimflow.spec import DimensionSpec
 
 TRACKER_SCHEMA = StructType([
@@ -47,6 +51,7 @@ COMMIT_SCHEMA = StructType([
     *TRACKER_SCHEMA.fields,
     StructField("dimension_path", StringType(), True),
     StructField("batch_id", StringType(), True),
+    StructField("base_run", LongType(), True),
 ])
 
 
@@ -65,6 +70,23 @@ def dimension_schema(spec: DimensionSpec) -> StructType:
     return StructType(fields)
 
 
+def read_dimension(spark: SparkSession, path: str, spec: DimensionSpec) -> DataFrame | None:
+    """The dimension stored at ``path`` in its column order, or ``None`` when nothing exists there.
+
+    Older dimensions keep times such as the end of a version as a date; it
+    reads as midnight UTC of that day.
+    """
+    if not path_exists(spark, path):
+        return None
+    stored = {f.name: f.dataType for f in read_table(spark, path).schema}
+    schema = dimension_schema(spec)
+    days = [f.name for f in schema if f.dataType == TimestampType() and stored.get(f.name) == DateType()]
+    as_stored = StructType([StructField(f.name, DateType() if f.name in days else f.dataType) for f in schema])
+    return (read_table(spark, path, as_stored)
+            .withColumns({c: F.timestamp_seconds(F.unix_date(c).cast("long") * 86_400) for c in days})
+            .select(*spec.columns))
+
+
 class UncommittedRunError(RuntimeError):
     """Raised to stop a run between its dimension write and its commit."""
 
@@ -96,58 +118,61 @@ class DimensionStore:
             StructType([*COMMIT_SCHEMA.fields, StructField("run_number", LongType(), True)])
         ).parquet(self.tracker_path)
 
-    def latest_commit(self, spark: SparkSession) -> dict | None:
-        """Run number and folders of the latest committed run.
+    def log(self, spark: SparkSession) -> list[Row]:
+        """Every committed run, replaced ones included, in order.
 
-        The commit log has one row per run; its attempt folders (one path
-        per run) reach the driver to be read as a list of paths.
+        One small row per run reaches the driver, to be read as a list of paths.
         """
         commits = self.commits(spark)
         if commits is None:
-            return None
-        rows = sorted(commits.select("run_number", "dimension_path").collect(),
+            return []
+        return sorted(commits.select("run_number", "dimension_path", "batch_id", "base_run").collect(),
                       key=lambda r: r["run_number"])
-        if not rows:
-            return None
-        return {"run_number": rows[-1]["run_number"], "dimension_path": rows[-1]["dimension_path"],
-                "closed_paths": [f"{r['dimension_path']}/closed" for r in rows]}
 
-    def committed_batches(self, spark: SparkSession) -> DataFrame | None:
-        commits = self.commits(spark)
-        return None if commits is None else commits.select("batch_id").where("batch_id IS NOT NULL")
-
-    def read(self, spark: SparkSession, latest: dict | None = None) -> DataFrame | None:
+    def runs(self, spark: SparkSession, last: int | None = None) -> list[Row]:
+        """The runs that make up the dimension after run ``last`` (by default the latest), in order."""
+        log = self.log(spark)
+        by_number = {r["run_number"]: r for r in log}
+        number = last if last is not None else max(by_number, default=0)
+        chain = []
+        while number:
+            chain.append(by_number[number])
+            base = by_number[number]["base_run"]
+            number = number - 1 if base is None else base
+        return chain[::-1]
+
+    def committed_batches(self, spark: SparkSession) -> list[str]:
+        """Batch ids of the runs that make up the dimension, in order."""
+        return [r["batch_id"] for r in self.runs(spark) if r["batch_id"] is not None]
+
+    def read(self, spark: SparkSession, runs: list[Row] | None = None) -> DataFrame | None:
         """The committed dimension, or ``None`` when there is none at all.
 
         Only absence gives ``None``; a committed run whose files cannot be
         read raises, so a damaged table never turns into a first load.
-        ``latest`` is a ``latest_commit`` result already at hand.
+        ``runs`` is a result of ``runs()``, by default the latest.
         """
-        latest = latest if latest is not None else self.latest_commit(spark)
-        schema = dimension_schema(self.spec)
-        if latest is None:
-            if self.seed_dimension is None:
-                return None
-            seed = read_if_exists(spark, self.seed_dimension, schema)
-            return None if seed is None else seed.select(*self.spec.columns)
-        parts = [f"{latest['dimension_path']}/current", *latest["closed_paths"]]
-        dim = spark.read.schema(schema).parquet(*parts).select(*self.spec.columns)
-        seed = None if self.seed_dimension is None else read_if_exists(spark, self.seed_dimension, schema)
+        runs = self.runs(spark) if runs is None else runs
+        seed = None if self.seed_dimension is None else read_dimension(spark, self.seed_dimension, self.spec)
+        if not runs:
+            return seed
+        parts = [f"{runs[-1]['dimension_path']}/current", *[f"{r['dimension_path']}/closed" for r in runs]]
+        dim = spark.read.schema(dimension_schema(self.spec)).parquet(*parts).select(*self.spec.columns)
         if seed is not None:
-            seed = seed.select(*self.spec.columns)
             flag = F.col(self.spec.flag)
             dim = seed.where(~flag.eqNullSafe(F.lit(self.spec.current_value))).unionByName(dim)
         return dim
 
-    def tracker(self, spark: SparkSession) -> DataFrame | None:
-        """Every tracker row: the seed tracker's, then those of committed runs."""
+    def tracker(self, spark: SparkSession, runs: list[Row] | None = None) -> DataFrame | None:
+        """Every tracker row: the seed tracker's, then those of the runs in the dimension."""
+        runs = self.runs(spark) if runs is None else runs
         parts = []
         if self.seed_tracker is not None and path_exists(spark, self.seed_tracker):
             parts.append(read_table(spark, self.seed_tracker).select(
                 *[F.col(f.name).cast(f.dataType) for f in TRACKER_SCHEMA.fields]))
-        commits = self.commits(spark)
-        if commits is not None:
-            parts.append(commits.select(*TRACKER_SCHEMA.fieldNames()))
+        if runs:
+            parts.append(self.commits(spark).where(F.col("run_number").isin([r["run_number"] for r in runs]))
+                         .select(*TRACKER_SCHEMA.fieldNames()))
         if not parts:
             return None
         out = parts[0]
@@ -155,10 +180,6 @@ class DimensionStore:
             out = out.unionByName(p)
         return out
 
-    def next_run_number(self, spark: SparkSession) -> int:
-        latest = self.latest_commit(spark)
-        return 1 if latest is None else int(latest["run_number"]) + 1
-
     def new_attempt_path(self, run_number: int) -> str:
         return f"{self.root.rstrip('/')}/dimension/run-{run_number:05d}-{uuid.uuid4().hex[:12]}"
 
@@ -168,17 +189,16 @@ class DimensionStore:
         closed.select(*self.spec.columns).write.mode("errorifexists").parquet(f"{path}/closed")
 
     def commit(self, spark: SparkSession, run_number: int, tracker_row: DataFrame,
-               dimension_path: str, batch_id: str | None = None) -> None:
-        """Append the tracker row that makes ``dimension_path`` the committed dimension."""
+               dimension_path: str, batch_id: str | None = None, base_run: int | None = None) -> None:
+        """Append the tracker row that makes ``dimension_path`` the committed dimension.
+
+        ``base_run`` is the run it continues, 0 for none; by default the run before it.
+        """
         row = tracker_row.select(
             *[F.col(f.name).cast(f.dataType) for f in TRACKER_SCHEMA.fields],
             F.lit(dimension_path).alias("dimension_path"),
             F.lit(batch_id).cast("string").alias("batch_id"),
+            F.lit(base_run).cast("long").alias("base_run"),
         )
         row.coalesce(1).write.mode("append").parquet(
             f"{self.tracker_path}/run_number={run_number}")
-
-
-def now_utc() -> datetime:
-    from dimflow.spec import UTC
-    return datetime.now(UTC)

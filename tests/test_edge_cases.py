@@ -153,7 +153,7 @@ def test_failed_gate_commits_nothing(spark, scratch):
     store = DimensionStore(f"{scratch}/gold", SPEC, seed_dimension=f"{scratch}/seed")
     with pytest.raises(quality.QualityGateError):
         gold_load(spark, silver_of(spark, [line("3")]), store, T)
-    assert store.latest_commit(spark) is None
+    assert store.runs(spark) == []
     assert not os.path.exists(f"{scratch}/gold/dimension")
 
 
