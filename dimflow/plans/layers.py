@@ -97,6 +97,12 @@ def bronze_layer(spark: SparkSession, tables: CustomerTables, out: LayerPaths, r
     land_lookup(read_table(spark, tables.lookup), run_ts).write.mode("errorifexists").parquet(out.bronze_lookup)
 
 
+def land_typed_lookup(spark: SparkSession, lookup_csv: str, path: str, run_ts: datetime) -> DataFrame:
+    """Land a lookup's CSV file at ``path``, its column types inferred from the text."""
+    land_lookup(read_csv_inferred(spark, lookup_csv), run_ts).write.mode("errorifexists").parquet(path)
+    return read_table(spark, path)
+
+
 def clean_lookup_layer(spark: SparkSession, out: LayerPaths) -> int:
     """Clean the bronze lookup, fail on a repeated code, write the silver lookup.
 
@@ -240,8 +246,7 @@ def run_csv_pipeline(spark: SparkSession, landing: str, lookup_csv: str, root: s
     landed, refused = land_csv_folder(spark, landing, run_ts)
     landed.write.mode("errorifexists").parquet(out.bronze_customers)
     refused.write.mode("errorifexists").parquet(out.bronze_rejected_files)
-    land_lookup(read_csv_inferred(spark, lookup_csv), run_ts).write.mode("errorifexists").parquet(
-        out.bronze_lookup)
+    land_typed_lookup(spark, lookup_csv, out.bronze_lookup, run_ts)
     bronze = read_table(spark, out.bronze_customers).withColumn("header", F.lit(CUSTOMER_HEADER))
     silver_from_lines(spark, bronze, out, run_ts)
     return gold_load(spark, read_table(spark, out.silver_customers), store, run_ts, spec)

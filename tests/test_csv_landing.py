@@ -21,12 +21,14 @@ def test_each_file_is_checked_on_its_own(spark, scratch):
     land = f"{scratch}/landing"
     _write(land, "good.csv", HEADER + "\n"
            '1, Ana ,Ito,a@example.com,+1,"7, Elm Road",Lake,,aa,00000,2026-01-01\n'
+           "\n  \n"
            "2,Bo,Ito,,+1,1 Oak,Lake,LS,BB,NW1 6XE,2026-01-02\n")
     _write(land, "swapped.csv", HEADER.replace("email,phone", "phone,email") + "\n"
            "3,Cy,Ito,+1,c@example.com,1 Elm,Lake,LS,AA,01234,2026-01-03\n")
     _write(land, "extra.csv", HEADER + ",note\n4,Di,Ito,d@example.com,+1,1 Elm,Lake,LS,AA,01234,2026-01-03,x\n")
     _write(land, "empty.csv", HEADER + "\n")
     landed, refused = land_csv_folder(spark, land, ts(2026, 1, 31, 2))
+    assert landed.count() == 2, "blank lines land nothing"
     rows = {r.cust_id: r for r in landed.collect()}
     assert set(rows) == {"1", "2"}
     assert rows["1"].first_name == " Ana " and rows["1"].address == "7, Elm Road"
