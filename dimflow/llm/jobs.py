@@ -57,9 +57,12 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all pages to packaged archives and report what reading them back gives."""
+    """Write all pages to packaged archives and report what reading them back gives.
+
+    A page without an id is archived, too, and reported without one.
+    """
     archives = write_archives(_table(spark, folder, "pages"), f"{scratch_root(spark)}/archives")
-    page = {c: F.regexp_extract(c, r"^urn:page:(\d+)$", 1).cast("long") for c in ("record_id", "refers_to")}
+    page = {c: F.regexp_extract(c, r"^urn:page:(-?\d+)$", 1).try_cast("long") for c in ("record_id", "refers_to")}
     return (read_archives(archives, with_payload=False)
             .select(page["record_id"].alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                     page["refers_to"].alias("refers_to")))

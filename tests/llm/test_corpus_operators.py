@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from dimflow.llm import jobs
 from dimflow.llm.boosting import fit_trees
 from dimflow.llm.decontaminate import benchmark_leaks
 from dimflow.llm.edit_probe import fingerprint_stability
@@ -20,6 +21,7 @@ from dimflow.llm.packaged_archives import payload_digest, read_archives, write_a
 from dimflow.llm.quality import learn_quality, quality_score
 from dimflow.llm.repeated_passages import drop_repeated_passages
 from dimflow.llm.url_filters import judge_urls
+from tests.conftest import data_dir
 
 SCHEMA = "doc_id long, text string, source string, n long, size string, row string, id string"
 
@@ -155,6 +157,20 @@ def test_archives_come_back_exactly(spark, scratch):
     assert got["2"].payload_digest == payload_digest(pages[0][2].encode()) and got["2"].payload_bytes == 13
 
 
+def test_pages_without_an_id_are_reported_without_one(spark, scratch):
+    pages = [(1, "http://a/", "x"), (None, None, "x"), (None, "http://b/", None)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    got = {(r.page_id, r.record_type, r.refers_to, r.payload_bytes) for r in jobs.page_archives(spark, scratch).collect()}
+    assert got == {(1, "response", None, 1), (None, "revisit", 1, 1), (None, "response", None, 0)}
+
+
+def test_quality_of_documents_held_out_from_learning(spark):
+    folder = data_dir("sf0.01")
+    marks = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
+    rows = jobs.document_quality(spark, folder).where("held_out").join(marks, "doc_id").collect()
+    assert len(rows) > 50 and sum(r.predicted == r.quality for r in rows) >= 0.95 * len(rows)
+
+
 def test_members_of_a_zip_archive_are_located():
     raw = io.BytesIO()
     with zipfile.ZipFile(raw, "w") as packed:
