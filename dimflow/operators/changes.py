@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimflow.functions.hashing import row_hash
+from dimflow.operators.relational import exclude_keys, keep_keys
 from dimflow.spec import DimensionSpec
 
 
@@ -37,7 +38,7 @@ def match_current(source: DataFrame, current: DataFrame, spec: DimensionSpec,
 
     ``same`` is NULL when the key has no current version.
     """
-    tgt = current.select(*spec.key, F.col(spec.surrogate_key),
+    tgt = keep_keys(current, source, spec.key).select(*spec.key, F.col(spec.surrogate_key),
                          target_digest(spec, strict).alias("target_hash"))
     src = source.select(*spec.key, digest(spec, strict).alias("source_hash"))
     return (src.join(tgt, list(spec.key), "left")
@@ -46,8 +47,12 @@ def match_current(source: DataFrame, current: DataFrame, spec: DimensionSpec,
 
 
 def new_records(source: DataFrame, current: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Source rows whose key has no current version."""
-    return source.join(current.select(*spec.key), list(spec.key), "left_anti")
+    """Source rows whose key has no current version.
+
+    The current versions are cut to the batch's keys first: a join in which Spark
+    can broadcast a small batch, so only what is left of the dimension is shuffled.
+    """
+    return exclude_keys(source, keep_keys(current, source, spec.key), spec.key)
 
 
 def _paired(source: DataFrame, current: DataFrame, spec: DimensionSpec,

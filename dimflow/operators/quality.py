@@ -62,27 +62,25 @@ def check_metrics(df: DataFrame, spec: DimensionSpec) -> DataFrame:
     """One row with the violations of every check, plus row totals.
 
     Columns: one per check name, ``rows``, ``current_rows`` and ``max_key``.
-    A single job computes it: one scan aggregates the row-level checks and
-    totals, and two small partial aggregations count repeated surrogate keys
-    and keys with several current rows.
+    A single job computes it in two scans: the row-level checks and totals are
+    counted along with the rows of each surrogate key, and a second, smaller
+    aggregation counts keys with several current rows.
     """
     nulls = F.lit(False)
     for k in spec.key:
         nulls = nulls | F.col(k).isNull()
     flag_ok = F.coalesce(F.col(spec.flag).isin(spec.current_value, spec.closed_value), F.lit(False))
     is_cur = F.col(spec.flag) == F.lit(spec.current_value)
-    totals = df.agg(
-        F.count(F.when(nulls, 1)).alias(NULL_KEY),
-        F.count(F.when(~flag_ok, 1)).alias(BAD_FLAG),
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(is_cur, 1)).alias("current_rows"),
-        F.max(spec.surrogate_key).alias("max_key"),
-    )
-    dup = (df.groupBy(spec.surrogate_key).agg(F.count(F.lit(1)).alias("n"))
-           .agg(F.count(F.when(F.col("n") > 1, 1)).alias(DUPLICATE_SK)))
+    per_key = df.groupBy(F.col(spec.surrogate_key).alias("sk")).agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(nulls, 1)).alias("nulls"),
+        F.count(F.when(~flag_ok, 1)).alias("bad"), F.count(F.when(is_cur, 1)).alias("cur"))
+    sums = {NULL_KEY: "nulls", BAD_FLAG: "bad", "rows": "n", "current_rows": "cur"}
+    totals = per_key.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in sums.items()],
+                         F.max("sk").alias("max_key"),
+                         F.count(F.when(F.col("n") > 1, 1)).alias(DUPLICATE_SK))
     multi = (df.where(is_cur).groupBy(*spec.key).agg(F.count(F.lit(1)).alias("n"))
              .agg(F.count(F.when(F.col("n") > 1, 1)).alias(MULTIPLE_CURRENT)))
-    return totals.crossJoin(dup).crossJoin(multi)
+    return totals.crossJoin(multi)
 
 
 def check_report(df: DataFrame, spec: DimensionSpec) -> DataFrame:

@@ -1,12 +1,12 @@
 """Type 2 history: initial load and merge.
 
-The merge joins current versions to the batch's keys and digests (a join
-Spark broadcasts when the batch is small, so the dimension is not
-shuffled): each current version is carried or closed, and the keys that
-matched tell which batch rows are new or changed and become open versions.
-History rows (any flag but the current value) pass through untouched.
-Open versions get keys after the last key from the range-partitioned
-numbering in ``keys``.
+A merge first finds the batch rows that have a current version and stores
+them, a table no larger than the batch. Current versions are then joined to the
+changed keys alone and stream from the dimension's files into the result,
+carried or closed. Spark broadcasts the small side of both joins, so the
+dimension is neither shuffled nor cached for a daily batch. History rows (any
+flag but the current value) pass through untouched. Open versions get keys
+after the last key from the range-partitioned numbering in ``keys``.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +21,9 @@ from dimflow.functions.time import ts_literal
 from dimflow.operators.changes import digest, is_current, split_current_history, target_digest
 from dimflow.operators.keys import assign_keys
 from dimflow.operators.relational import exclude_keys, keep_keys, union_by_name
+from dimflow.sources.files import stored
 from dimflow.spec import DimensionSpec
 
-NEW, CHANGED, UNCHANGED, ABSENT = "new", "changed", "unchanged", "absent"
-
 
 def _open_end(spec: DimensionSpec) -> Column:
     return ts_literal(spec.open_end)
@@ -73,135 +71,77 @@ def open_versions(new: DataFrame, changed: DataFrame, spec: DimensionSpec,
     return assign_keys(opened, list(spec.key), spec.surrogate_key, last_key).select(*spec.columns)
 
 
-@dataclass
+@dataclass(frozen=True)
 class MergeResult:
     """The next dimension and the pieces it was built from.
 
-    ``kept`` (the current versions, carried or closed) and the batch are
-    persisted; call ``release()`` once the dimension has been written or
-    collected.
+    Nothing is cached. ``matched`` is a stored table no larger than the batch;
+    ``kept`` (the current versions, carried or closed) streams from the
+    dimension's own files.
     """
 
     dimension: DataFrame
     kept: DataFrame
-    to_open: DataFrame
-    history: DataFrame
+    matched: DataFrame
+    new: DataFrame
     opened: DataFrame
     source: DataFrame
 
-    def release(self) -> None:
-        self.kept.unpersist()
-        self.source.unpersist()
-
     def stats(self) -> DataFrame:
         """new / changed / unchanged row counts of the merge (one row)."""
-        opened = self.to_open.agg(
-            F.count(F.when(F.col("__kind") == NEW, 1)).alias("new_rows"),
-            F.count(F.when(F.col("__kind") == CHANGED, 1)).alias("changed_rows"))
-        kept = self.kept.agg(F.count(F.when(~F.col("__open") & (F.col("__kind") == UNCHANGED), 1))
-                             .alias("unchanged_rows"))
-        return opened.crossJoin(kept)
-
-
-def classify(dim: DataFrame, source: DataFrame, spec: DimensionSpec, run_ts: datetime,
-             strict: bool = False) -> DataFrame:
-    """Carried, closed and changed-to-open rows of a merge, from one pass over current versions.
-
-    Current versions are joined (left) to the batch. Spark broadcasts the
-    batch when it measures it as small, so current versions are not
-    shuffled; for a large batch it falls back to a sort-merge join. Each
-    current version comes out carried or closed, and a changed key also
-    yields its new open version.
-
-    Output: the dimension columns plus ``__open`` (the row still needs a
-    surrogate key) and ``__kind`` (unchanged / changed / absent).
+        return self.new.agg(F.count(F.lit(1)).alias("new_rows")).crossJoin(self.matched.agg(
+            F.count(F.when(F.col("__changed"), 1)).alias("changed_rows"),
+            F.count(F.when(~F.col("__changed"), 1)).alias("unchanged_rows")))
+
+
+def matched_versions(current: DataFrame, source: DataFrame, spec: DimensionSpec,
+                     strict: bool = False) -> DataFrame:
+    """The batch row of every current version that has one, with both its ``__digest`` and ``__changed``.
+
+    Versions are digested after the join, so only those of the batch's keys are.
     """
+    rows = source.select(*spec.key, F.struct(*spec.attributes).alias("__row"), digest(spec, strict).alias("__digest"))
+    return (current.join(rows, list(spec.key))
+            .select("__row.*", "__digest", (target_digest(spec, strict) != F.col("__digest")).alias("__changed")))
+
+
+def kept_versions(current: DataFrame, changed: DataFrame, spec: DimensionSpec, run_ts: datetime,
+                  strict: bool = False) -> DataFrame:
+    """Current versions, closed at ``run_ts`` where they differ from the ``__digest`` that ``changed`` has for their key."""
     t = ts_literal(run_ts)
-    current, _ = split_current_history(dim, spec)
-    keys = list(spec.key)
-    src = source.select(
-        *keys,
-        F.struct(*[F.col(c) for c in spec.tracked + spec.carried]).alias("__s"),
-        digest(spec, strict).alias("__sh"),
-    )
-    tagged = current.withColumn("__th", target_digest(spec, strict)).join(src, keys, "left")
-    matched = F.col("__sh").isNotNull()
-    changed = matched & (F.col("__th") != F.col("__sh"))
-    kind = (F.when(changed, F.lit(CHANGED)).when(matched, F.lit(UNCHANGED))
-            .otherwise(F.lit(ABSENT)))
-
-    def kept_field(c: str) -> Column:
-        if c == spec.flag:
-            return F.when(changed, F.lit(spec.closed_value)).otherwise(F.col(c))
-        if c in (spec.valid_to, spec.load_date):
-            return F.when(changed, t).otherwise(F.col(c))
-        if c == spec.hash_column:
-            return F.coalesce(F.col(c), F.col("__th"))
-        return F.col(c)
-
-    def opened_field(c: str) -> Column:
-        if c == spec.surrogate_key:
-            return F.lit(None).cast("long")
-        if c in spec.key:
-            return F.col(c)
-        if c == spec.flag:
-            return F.lit(spec.current_value)
-        if c in (spec.valid_from, spec.load_date):
-            return t
-        if c == spec.valid_to:
-            return _open_end(spec)
-        if c == spec.hash_column:
-            return F.col("__sh")
-        return F.col(f"__s.{c}")
-
-    kept = F.struct(*[kept_field(c).alias(c) for c in spec.columns],
-                    F.lit(False).alias("__open"), kind.alias("__kind"))
-    reopened = F.struct(*[opened_field(c).alias(c) for c in spec.columns],
-                        F.lit(True).alias("__open"), kind.alias("__kind"))
-    return tagged.select(F.inline(F.array_compact(F.array(kept, F.when(changed, reopened)))))
-
-
-def new_versions(source: DataFrame, classified: DataFrame, spec: DimensionSpec,
-                 run_ts: datetime) -> DataFrame:
-    """Open versions for batch rows whose key has no current version.
-
-    The keys that found a current version are no more than the batch, so
-    this anti join is small on both sides.
-    """
-    matched = classified.where(~F.col("__open") & (F.col("__kind") != ABSENT)).select(*spec.key)
-    rows = source.join(matched, list(spec.key), "left_anti").select(*spec.attributes)
-    return (stamp_open_version(rows, spec, run_ts)
-            .withColumn(spec.surrogate_key, F.lit(None).cast("long"))
-            .select(*spec.columns, F.lit(True).alias("__open"), F.lit(NEW).alias("__kind")))
+    differs = F.col("__digest").isNotNull() & (target_digest(spec, strict) != F.col("__digest"))
+    closed = {spec.flag: F.lit(spec.closed_value), spec.valid_to: t, spec.load_date: t}
+    rows = current.join(changed, list(spec.key), "left").withColumn("__closed", differs)
+    return _with_digests(rows, spec).select(
+        *[F.when(F.col("__closed"), closed[c]).otherwise(F.col(c)).alias(c) if c in closed else F.col(c)
+          for c in spec.columns])
+
+
+def _with_digests(versions: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Fill in the digests that a dimension with a digest column lacks."""
+    if not spec.hash_column:
+        return versions
+    return versions.withColumn(spec.hash_column, F.coalesce(F.col(spec.hash_column), digest(spec)))
 
 
 def scd2_merge(dim: DataFrame, source: DataFrame, spec: DimensionSpec, run_ts: datetime,
                last_key: int | DataFrame, strict: bool = False) -> MergeResult:
     """Next dimension = history + carried + closed + opened versions.
 
-    Source rows must have unique business keys (silver guarantees it).
-    ``last_key`` is the greatest surrogate key already issued, as an int or
-    a one-row frame such as ``tracking.last_surrogate_key``.
+    Source rows must have unique business keys (silver guarantees it), and
+    should be a stored table: they are read several times, and Spark broadcasts
+    them when it measures them as small. ``last_key`` is the greatest surrogate
+    key already issued, as an int or a one-row frame such as
+    ``tracking.last_surrogate_key``.
     """
-    _, history = split_current_history(dim, spec)
-    if spec.hash_column:
-        history = history.withColumn(
-            spec.hash_column, F.coalesce(F.col(spec.hash_column), digest(spec)))
-    # The batch is read twice (the join, and the rows of new keys); it is
-    # small next to the dimension, so it is kept rather than recomputed.
-    # Materialising it first gives the join its measured size, on which the
-    # choice to broadcast it rests.
-    source = source.persist(StorageLevel.MEMORY_AND_DISK)
-    source.count()
-    classified = classify(dim, source, spec, run_ts, strict).persist(StorageLevel.MEMORY_AND_DISK)
-    kept = classified.where(~F.col("__open"))
-    to_open = classified.where(F.col("__open")).unionByName(
-        new_versions(source, classified, spec, run_ts))
-    opened = assign_keys(to_open.drop("__open", "__kind"), list(spec.key), spec.surrogate_key,
-                         last_key).select(*spec.columns)
-    dimension = union_by_name(history.select(*spec.columns), kept.select(*spec.columns), opened)
-    return MergeResult(dimension=dimension, kept=classified, to_open=to_open, history=history,
-                       opened=opened, source=source)
+    current, history = split_current_history(dim, spec)
+    matched = stored(matched_versions(current, source, spec, strict))
+    changed = matched.where("__changed")
+    kept = kept_versions(current, changed.select(*spec.key, "__digest").distinct(), spec, run_ts, strict)
+    new = exclude_keys(source, matched, spec.key)
+    opened = open_versions(new, changed, spec, run_ts, last_key)
+    dimension = union_by_name(_with_digests(history, spec).select(*spec.columns), kept, opened)
+    return MergeResult(dimension=dimension, kept=kept, matched=matched, new=new, opened=opened, source=source)
 
 
 def merge_by_parts(dim: DataFrame, source: DataFrame, spec: DimensionSpec, run_ts: datetime,
@@ -237,7 +177,7 @@ def _open_end_literal(spec: DimensionSpec) -> Column:
 
 
 __all__ = [
-    "MergeResult", "carry_forward", "classify", "expire_versions", "initial_load",
-    "is_current", "merge_by_parts", "null_open_end", "open_versions", "scd2_merge",
+    "MergeResult", "carry_forward", "expire_versions", "initial_load", "is_current",
+    "kept_versions", "matched_versions", "merge_by_parts", "null_open_end", "open_versions", "scd2_merge",
     "stamp_open_version",
 ]

@@ -27,7 +27,7 @@ from dimflow.plans.layers import (
     CustomerTables, LayerPaths, bronze_layer, business_dates, clean_lookup_layer,
     daily_load_run as run_daily, gold_load, run_time, silver_from_lines,
 )
-from dimflow.sources.files import read_if_exists, read_table, scratch_root
+from dimflow.sources.files import read_if_exists, read_table, scratch_root, stored
 from dimflow.sources.landing import land_lookup, lines_near, lines_with_files, refused_files, restrict_dates
 from dimflow.sources.store import DimensionStore, UncommittedRunError, read_dimension
 from dimflow.spec import CUSTOMER_SPEC, FEED_COLUMNS, OPEN_END, SILVER_COLUMNS, UTC
@@ -90,7 +90,8 @@ def silver(spark: SparkSession, folder: str, dates: Sequence[date] | None = None
 
 
 def _batch(spark: SparkSession, folder: str, business_date: date) -> DataFrame:
-    return silver(spark, folder, [business_date], run_time(business_date))
+    """Silver customers of one date, stored: change detection reads them several times."""
+    return stored(silver(spark, folder, [business_date], run_time(business_date)))
 
 
 # ---------------------------------------------------------------- bronze / silver

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from dimflow.operators.scd2 import initial_load, scd2_merge
 from dimflow.operators.tracking import last_key_value
-from dimflow.sources.files import checkpoint_dir
+from dimflow.sources.files import checkpoint_dir, stored
 from dimflow.spec import DimensionSpec
 
 
@@ -39,9 +39,8 @@ def load_in_sequence(batches: Sequence[DataFrame], run_times: Sequence[datetime]
                 stats.append({"new_rows": n, "changed_rows": 0, "unchanged_rows": 0})
             continue
         last_key = last_key_value(None, dim, spec, spark)
-        merge = scd2_merge(dim, batch, spec, run_ts, last_key)
+        merge = scd2_merge(dim, stored(batch), spec, run_ts, last_key)
         if stats is not None:
             stats.append({k: int(v) for k, v in merge.stats().collect()[0].asDict().items()})
         dim = merge.dimension.checkpoint(eager=True)
-        merge.release()
     return dim

@@ -75,6 +75,17 @@ def scratch_root(spark: SparkSession) -> str:
     return f"{base.rstrip('/')}/dimflow-work/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to a fresh scratch table and read back.
+
+    For rows that several jobs read: they are computed once, nothing stays
+    cached, and Spark knows their measured size when it plans a join.
+    """
+    path = f"{scratch_root(df.sparkSession)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     current = sc.getCheckpointDir()

@@ -32,7 +32,6 @@ def merge(spark, d, rows, strict=False, last_key=None):
     m = scd2.scd2_merge(d, src, SPEC, T, k, strict=strict)
     out = m.dimension.orderBy("customer_sk").collect()
     stats = m.stats().collect()[0].asDict()
-    m.release()
     return out, stats
 
 
@@ -114,7 +113,6 @@ def test_unknown_code_gives_nulls_and_a_renamed_country_versions_its_customers(s
     src2 = silver_of(spark, [line("1"), line("2")], lk=renamed)
     m = scd2.scd2_merge(d, src2, SPEC, T, 2)
     assert m.stats().collect()[0]["changed_rows"] == 2
-    m.release()
 
 
 def test_repeated_lookup_code_fails_before_the_join(spark):
@@ -247,10 +245,8 @@ def test_merging_the_same_batch_again_adds_nothing(spark):
     src = silver_of(spark, [line("1", first="New"), line("3")])
     m1 = scd2.scd2_merge(d, src, SPEC, T, 2)
     once = m1.dimension.checkpoint()
-    m1.release()
     m2 = scd2.scd2_merge(once, src, SPEC, ts(2026, 3, 1), 4)
     twice = m2.dimension.collect()
-    m2.release()
     assert sorted(map(tuple, twice)) == sorted(map(tuple, once.collect()))
     per_key = once.where("current_flag = 'Y'").groupBy("cust_id").count()
     assert per_key.where("count > 1").count() == 0
@@ -262,11 +258,19 @@ def test_fused_merge_equals_the_merge_from_separate_operators(spark):
     src = silver_of(spark, [line("1", first="New"), line("2"), line("3"), line("5")])
     m = scd2.scd2_merge(d, src, SPEC, T, 4)
     fused = sorted(map(tuple, m.dimension.collect()))
-    m.release()
     parts = sorted(map(tuple, scd2.merge_by_parts(d, src, SPEC, T, 4).collect()))
     assert fused == parts
 
 
+def test_each_current_version_of_a_key_is_judged_by_its_own_values(spark):
+    d = dim(spark, [version(1, "1"), version(2, "1", first="Old")])
+    src = silver_of(spark, [line("1")])
+    m = scd2.scd2_merge(d, src, SPEC, T, 2)
+    assert {r.customer_sk: r.current_flag for r in m.dimension.collect()} == {1: "Y", 2: "N", 3: "Y"}
+    stats = m.stats().collect()[0]
+    assert (m.source.count(), stats.new_rows + stats.changed_rows + stats.unchanged_rows) == (1, 2)
+
+
 def test_match_current_has_null_same_without_a_current_version(spark):
     d = dim(spark, [version(1, "1"), version(2, "2", flag="N", valid_to=ts(2025, 3, 1))])
     src = silver_of(spark, [line("1"), line("2")])
@@ -292,7 +296,6 @@ def test_null_open_end_spec_leaves_open_versions_without_an_end(spark):
     src = silver_of(spark, [line("1", first="New"), line("2"), line("3")])
     m = scd2.scd2_merge(d, src, spec, T, 2)
     rows = {(r.cust_id, r.current_flag): r.valid_to for r in m.dimension.collect()}
-    m.release()
     assert rows[("1", "N")] is not None
     assert all(v is None for (k, flag), v in rows.items() if flag == "Y")
     assert len([1 for (_, flag) in rows if flag == "Y"]) == 3

@@ -5,10 +5,16 @@ from __future__ import annotations
 import contextlib
 import io
 import re
+from datetime import date
 
 import pytest
 
+from dimflow.operators import changes, scd2
+from dimflow.operators.clean import build_silver, clean_lookup
 from dimflow.plans import customer
+from dimflow.spec import CUSTOMER_SPEC as SPEC
+from tests.conftest import data_dir
+from tests.rows import line, lines, lookup, ts
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas",
                 "MapInPandas", "MapInArrow")
@@ -57,19 +63,54 @@ def test_latest_record_is_cut_to_one_row_per_key_before_the_shuffle(spark, small
 
 
 def test_silver_for_one_date_prunes_landed_files_at_the_scan(spark, small):
-    text = plan_of(customer.new_records(spark, small))
+    day = date(2026, 1, 15)
+    text = plan_of(customer.silver(spark, small, [day], customer.run_time(day)))
     assert "EqualTo(business_date,2026-01-15)" in text
 
 
-def test_a_daily_batch_does_not_shuffle_the_dimension(spark, small, scratch):
-    from datetime import date
-
-    from dimflow.operators.scd2 import classify
-    from dimflow.spec import CUSTOMER_SPEC
-    day = date(2026, 1, 15)
-    customer.silver(spark, small, [day], customer.run_time(day)).write.parquet(f"{scratch}/silver")
-    batch = spark.read.parquet(f"{scratch}/silver")
-    classified = classify(customer.dimension(spark, small), batch, CUSTOMER_SPEC, customer.run_time(day))
-    text = plan_of(classified, "simple")
-    assert "BroadcastHashJoin" in text
-    assert "Exchange hashpartitioning" not in text
+def whole_dimension_shuffles(text: str) -> list[str]:
+    """Shuffles of rows of the dimension that no broadcast join has cut to a batch first."""
+    lines, found = text.split("\n"), []
+    depth = [len(re.match(r"[\s:+\-|]*", row)[0]) for row in lines]
+    for i, row in enumerate(lines):
+        if "Exchange hashpartitioning" in row:
+            below = []
+            for k in range(i + 1, len(lines)):
+                if depth[k] <= depth[i]:
+                    break
+                below.append(lines[k])
+            nodes = "\n".join(below)
+            if "customer_dim.parquet" in nodes and not re.search("BroadcastHashJoin .*(LeftSemi|Inner)", nodes):
+                found.append(row)
+    return found
+
+
+@pytest.fixture
+def small_batch(spark, scratch):
+    """Two delivered customers against a dimension that is too large to broadcast."""
+    rows = [line("10000001"), line("new")]
+    build_silver(lines(spark, rows), clean_lookup(lookup(spark)), ts(2026, 2, 1, 2), 3).write.parquet(f"{scratch}/silver")
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "100k")
+    yield spark.read.parquet(f"{scratch}/silver")
+    spark.conf.set(key, before)
+
+
+def test_a_small_batch_never_shuffles_the_dimension(spark, small_batch):
+    dim = customer.dimension(spark, data_dir("sf0.1"))
+    current, _ = changes.split_current_history(dim, SPEC)
+    new = changes.new_records(small_batch, current, SPEC)
+    changed = changes.changed_records(small_batch, current, SPEC)
+    plain = small_batch.join(current.select("cust_id"), "cust_id", "left_anti")
+    assert whole_dimension_shuffles(plan_of(plain, "simple"))  # what the operators avoid
+    for df in (new, changed, changes.match_current(small_batch, current, SPEC),
+               scd2.matched_versions(current, small_batch, SPEC),
+               scd2.scd2_merge(dim, small_batch, SPEC, ts(2026, 2, 1, 2), 10**6).dimension):
+        assert not whole_dimension_shuffles(plan_of(df, "simple"))
+
+
+def test_a_merge_leaves_nothing_cached(spark, small):
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    customer.merge_stats(spark, small).collect()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
