@@ -10,8 +10,8 @@ key order within a batch, continuing one sequence; a version ends where
 the key's next version starts.
 
 So instead of N sequential merges, one window over each key's few batch
-rows finds the opened versions, one range-partitioned numbering keys them,
-and one more window per key closes them.
+rows finds the opened versions and where they end, and one range-partitioned
+numbering keys them.
 """
 
 from __future__ import annotations
@@ -37,12 +37,12 @@ def build_history(batches: DataFrame, spec: DimensionSpec, batch_col: str, run_t
     by_batch = Window.partitionBy(*keys).orderBy(batch_col)
     marked = (batches.withColumn("__h", digest(spec))
               .withColumn("__prev", F.lag("__h").over(by_batch)))
-    opened = marked.where(F.col("__prev").isNull() | (F.col("__h") != F.col("__prev")))
-    keyed = assign_keys(opened.select(*spec.attributes, batch_col, run_ts_col),
+    # The next version's start is found while rows still lie together by key.
+    opened = (marked.where(F.col("__prev").isNull() | (F.col("__h") != F.col("__prev")))
+              .withColumn("__next", F.lead(run_ts_col).over(by_batch)))
+    keyed = assign_keys(opened.select(*spec.attributes, batch_col, run_ts_col, "__next"),
                         [batch_col, *keys], spec.surrogate_key, last_key)
-    by_time = Window.partitionBy(*keys).orderBy(run_ts_col)
-    nxt = F.lead(run_ts_col).over(by_time)
-    out = keyed.withColumn("__next", nxt).withColumns({
+    out = keyed.withColumns({
         spec.flag: F.when(F.col("__next").isNull(), F.lit(spec.current_value))
         .otherwise(F.lit(spec.closed_value)),
         spec.valid_from: F.col(run_ts_col),
