@@ -6,10 +6,10 @@ Inside a leaf, a token that keeps its place in enough lines is fixed and any
 other is a variable field too. A line's template is its fixed tokens with the
 fields left open.
 
-How often a template recurs is counted by the lines around it. A menu or
-notice stands among different lines in every document; the lines of a copied
-document keep their neighbours, so copies of one text don't make its own lines
-look like boilerplate.
+How often a template recurs is counted by the groups of near-duplicates whose
+texts hold it, so copies of one text, altered or not, don't make its own lines
+look like boilerplate. Only texts with lines that could recur are grouped. Pages
+that differ in too few words to be told from altered copies count once, too.
 """
 
 from __future__ import annotations
@@ -24,10 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from dimflow.llm.wordhash import mix
+from dimflow.llm.near_duplicates import BROADCAST_IDS, near_duplicates
 from dimflow.sources.files import checkpoint_dir
 
-SURROUNDINGS = 10  # different neighbouring lines that make a template recurring
+DOCUMENTS = 10  # different documents that make a template recurring
 LEADING = 3  # leading tokens that lead to a leaf
 LEAST_FIXED = 5  # fixed tokens of a template that has fields other than numbers
 FIXED_SHARE = 0.7
@@ -46,19 +46,16 @@ def _hash(text: str) -> int:
 
 
 def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For every line of a text: its leaf and its own hash (both 0 without a fixed token), and a hash of its neighbours."""
+    """For every line of a text: its leaf and its own hash, both 0 without a fixed token."""
     for batch in batches:
         rows = []
-        for row, text in zip(batch["row"], batch["text"]):
-            lines = text.split("\n")
-            parsed = [line_tokens(line) for line in lines]
+        for row, copy, text in zip(batch["row"], batch["copy"], batch["text"]):
+            parsed = [line_tokens(line) for line in text.split("\n")]
             parsed = [t if set(t) != {FIELD} else [] for t in parsed]
             leaf = np.array([_hash(f"{len(t)} {' '.join(t[:LEADING])}") if t else 0 for t in parsed], dtype=np.uint64)
             code = np.array([_hash(" ".join(t)) if t else 0 for t in parsed], dtype=np.uint64)
-            beside = np.array([0, *map(_hash, lines), 0], dtype=np.uint64)
-            around = mix(mix(beside[:-2]) + beside[2:])
-            rows.append((row, leaf.view(np.int64), code.view(np.int64), around.view(np.int64)))
-        yield pd.DataFrame(rows, columns=["row", "leaf", "code", "around"])
+            rows.append((row, copy, leaf.view(np.int64), code.view(np.int64)))
+        yield pd.DataFrame(rows, columns=["row", "copy", "leaf", "code"])
 
 
 @F.pandas_udf(ArrayType(StringType()))
@@ -67,7 +64,7 @@ def _tokens(lines: pd.Series) -> pd.Series:
 
 
 def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                         surroundings: int = SURROUNDINGS) -> DataFrame:
+                         documents: int = DOCUMENTS) -> DataFrame:
     """``docs`` without lines whose template recurs, and ``dropped_lines``, their line numbers from 0.
 
     Other lines keep their order and wording. Blank lines, and lines of
@@ -78,17 +75,27 @@ def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column
     """
     checkpoint_dir(docs.sparkSession)
     row = F.xxhash64(F.col(id_column), F.col(text_column))
-    texts = docs.select(row.alias("row"), F.col(text_column).alias("text")).where("text IS NOT NULL")
-    parsed = texts.mapInPandas(_parse, "row long, leaf array<long>, code array<long>, around array<long>").checkpoint()
-    placed = (parsed.select("row", F.posexplode(F.arrays_zip("leaf", "code", "around")).alias("line", "x"))
-              .select("row", "line", "x.leaf", "x.code", "x.around").where("code <> 0"))
-    counts = (placed.select("leaf", "code", "around").distinct()
-              .groupBy("leaf", "code").agg(F.count("*").alias("n")).checkpoint())
-    same = counts.where(F.col("n") >= surroundings).select("code")
+    texts = (docs.select(row.alias("row"), F.xxhash64(text_column).alias("copy"), F.col(text_column).alias("text"))
+             .where("text IS NOT NULL"))
+    parsed = texts.mapInPandas(_parse, "row long, copy long, leaf array<long>, code array<long>").checkpoint()
+    often = (parsed.select("copy", F.explode(F.array_distinct("leaf")).alias("leaf")).where("leaf <> 0").distinct()
+             .groupBy("leaf").count().where(F.col("count") >= documents).select("leaf"))
+    placed = (parsed.select("row", "copy", F.posexplode(F.arrays_zip("leaf", "code")).alias("line", "x"))
+              .select("row", "copy", "line", "x.leaf", "x.code").where("code <> 0")
+              .join(often, "leaf", "left_semi").checkpoint())
+
+    single = placed.groupBy("copy").agg(F.min("row").alias("row")).select("row").checkpoint()
+    if single.count() <= BROADCAST_IDS:
+        single = F.broadcast(single)
+    groups = near_duplicates(texts.join(single, "row", "left_semi").dropDuplicates(["row"]), id_column="copy")
+    held = (placed.select("leaf", "code", "copy").distinct().join(groups.select("copy", "component_id"), "copy")
+            .select("leaf", "code", F.col("component_id").alias("group")).distinct().checkpoint())
+    counts = held.groupBy("leaf", "code").agg(F.count("*").alias("n")).checkpoint()
+    same = counts.where(F.col("n") >= documents).select("code")
 
     # Leaves whose remaining lines could still share a template with fields.
-    rest = counts.where(F.col("n") < surroundings)
-    leaves = rest.groupBy("leaf").agg(F.sum("n").alias("m")).where(F.col("m") >= surroundings).select("leaf")
+    rest = counts.where(F.col("n") < documents)
+    leaves = rest.groupBy("leaf").agg(F.sum("n").alias("m")).where(F.col("m") >= documents).select("leaf")
     open_lines = rest.join(leaves, "leaf", "left_semi")
     wanted = (placed.join(open_lines, ["leaf", "code"]).groupBy("leaf", "code", "n")
               .agg(F.min(F.struct("row", "line")).alias("at"))
@@ -99,15 +106,15 @@ def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column
              .where(F.size("tokens") >= LEAST_FIXED)
              .select("leaf", "code", "n", F.posexplode("tokens").alias("place", "token")).distinct().checkpoint())
     fixed = (words.groupBy("leaf", "place", "token").agg(F.sum("n").alias("m"))
-             .where(F.col("m") >= surroundings).select("leaf", "place", "token", F.lit(1).alias("fixed")))
+             .where(F.col("m") >= documents).select("leaf", "place", "token", F.lit(1).alias("fixed")))
     shape = F.array_sort(F.collect_list(F.when(F.col("fixed") == 1, F.struct("place", "token"))))
     templates = (words.join(fixed, ["leaf", "place", "token"], "left").groupBy("leaf", "code", "n")
                  .agg(F.count("*").alias("size"), F.count("fixed").alias("held"), F.xxhash64(shape).alias("template"))
                  .where((F.col("held") >= LEAST_FIXED) & (F.col("held") >= FIXED_SHARE * F.col("size"))))
     # Altered copies of a line in altered copies of a text count once, too.
-    common = (placed.join(templates.select("leaf", "code", "template"), ["leaf", "code"])
-              .select("leaf", "template", "around").distinct().groupBy("leaf", "template").agg(F.count("*").alias("m"))
-              .where(F.col("m") >= surroundings).select("leaf", "template"))
+    common = (held.join(templates.select("leaf", "code", "template"), ["leaf", "code"])
+              .select("leaf", "template", "group").distinct().groupBy("leaf", "template").agg(F.count("*").alias("m"))
+              .where(F.col("m") >= documents).select("leaf", "template"))
     recurring = (same.unionByName(templates.join(common, ["leaf", "template"], "left_semi").select("code"))
                  .distinct().checkpoint())
 

@@ -124,6 +124,16 @@ def test_recurring_lines_go_and_copies_of_a_text_keep_theirs(spark, docs):
     assert got[200].text == "first own line\nsecond own line" and got[4].text is None and got[6].text == " \n\t "
 
 
+def test_fixed_footers_and_notices_between_blank_lines_go(spark):
+    footer = "Home\nAbout us\nContact us\nTerms of use"
+    rows = [(i, f"{sentence(i, 30)}\n\nAll prices include tax\n\n{sentence(100 + i, 30)}\n{footer}") for i in range(300, 320)]
+    base = [sentence(s, 12) for s in range(400, 420)]
+    rows += [(500 + i, "\n".join([*base[:i], sentence(500 + i, 12), *base[i + 1:]])) for i in range(20)]
+    got = {r.doc_id: r for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[i].dropped_lines == [2, 5, 6, 7, 8] for i in range(300, 320))
+    assert all(got[i].dropped_lines == [] for i in range(500, 520))
+
+
 def test_repeated_passages_keep_the_first_and_their_offsets(spark, docs):
     passage = "\n".join(sentence(s, 20) for s in (30, 31, 32))
     texts = {40: f"{passage}\n{sentence(33, 20)}", 41: f"{sentence(34, 20)}\n{passage}\n{sentence(35, 20)}"}
