@@ -7,8 +7,9 @@ those are fingerprinted, each aligned with the place of the shared shingle.
 A window's SimHash is looked up in an index of the items' SimHashes, cut into
 one block more than the allowed distance: two fingerprints within that distance
 agree in at least one block, so none is missed. Candidates are confirmed by the
-exact weighted similarity of their shingles. A shingle that many items share,
-such as the stem of a question, weighs less.
+exact similarity of their shingles, plain or weighted, whichever is higher. By
+weight, a shingle that items of different wording share, such as the stem of a
+question, counts less.
 """
 
 from __future__ import annotations
@@ -50,13 +51,16 @@ def _blocks(simhash: Column) -> Column:
                      for k, (a, b) in enumerate(zip(edges, edges[1:]))])
 
 
-def _weighted_similarity(window: Column, item: Column) -> Column:
-    """Shared weight over total weight; shingles that the item lacks weigh 1."""
+def _similarity(window: Column, item: Column) -> Column:
+    """Shared part of all shingles, by number or by weight; those that the item lacks weigh as much as its own on average."""
     def weight(part: Column) -> Column:
         return F.aggregate(part, F.lit(0.0), lambda total, s: total + s["weight"])
 
-    own = F.filter(item, lambda s: F.array_contains(window, s["shingle"]))
-    return let(own, lambda held: weight(held) / (weight(item) + F.size(window) - F.size(held)))
+    def higher(held: Column) -> Column:
+        total = F.size(item) + F.size(window) - F.size(held)
+        return F.greatest(F.size(held) / total, weight(held) / weight(item) * F.size(item) / total)
+
+    return let(F.filter(item, lambda s: F.array_contains(window, s["shingle"])), higher)
 
 
 def benchmark_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -74,14 +78,15 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id"
     either side gives an empty result.
     """
     checkpoint_dir(docs.sparkSession)
-    known = (items.select(F.col(item_column).alias("item"), words_of(F.col(item_text)).alias("w"))
-             .select("item", F.size("w").alias("words"), _shingles(F.col("w")).alias("s")).where("words > 0"))
-    places = known.select("item", "words", F.posexplode("s").alias("offset", "shingle")).checkpoint()
-    weights = places.groupBy("shingle").agg((1 / F.count_distinct(F.coalesce(F.col("item").cast("string"), F.lit("")))).alias("weight"))
-    weighed = (places.select("item", "words", "shingle").distinct().join(weights, "shingle").groupBy("item", "words")
+    known = (items.select(F.col(item_column).alias("item"), words_of(F.col(item_text)).alias("w")).where(F.size("w") > 0)
+             .select("item", F.xxhash64("w").alias("wording"), F.size("w").alias("words"), _shingles(F.col("w")).alias("s")))
+    wordings = known.drop("item").dropDuplicates(["wording"]).checkpoint()
+    places = wordings.select("wording", "words", F.posexplode("s").alias("offset", "shingle")).checkpoint()
+    weights = places.groupBy("shingle").agg((1 / F.count_distinct("wording")).alias("weight"))
+    weighed = (places.select("wording", "shingle").distinct().join(weights, "shingle").groupBy("wording")
                .agg(F.collect_list(F.struct("shingle", "weight")).alias("held")))
-    index = (known.join(weighed, known["item"].eqNullSafe(weighed["item"]) & (known["words"] == weighed["words"]))
-             .select(known["item"], known["words"], "held", _simhash(F.col("s")).alias("print")).distinct().checkpoint())
+    index = (wordings.select("wording", "words", _simhash(F.col("s")).alias("print"))
+             .join(weighed, "wording").checkpoint())
 
     cells = bitmap(places, "shingle", FILTER_BITS)
     near = (docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), cells.alias("cells"))
@@ -99,16 +104,14 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id"
                .select("row", "id", "start", "words", F.array_distinct("s").alias("s"), _simhash(F.col("s")).alias("print"))
                .checkpoint())
 
-    blocks = index.select("item", "words", F.col("print").alias("other"), F.explode(_blocks(F.col("print"))).alias("b"))
+    blocks = index.select("wording", "words", F.col("print").alias("other"), F.explode(_blocks(F.col("print"))).alias("b"))
     close = (windows.select("row", "start", "words", "print", F.explode(_blocks(F.col("print"))).alias("b"))
              .join(blocks, ["words", "b"])
              .where(F.bit_count(F.col("print").bitwiseXOR(F.col("other"))) <= RADIUS)
-             .select("row", "start", "words", "item").distinct())
-    score = _weighted_similarity(F.col("s"), F.col("held"))
-    return (close.join(windows, ["row", "start", "words"])
-            .join(index.select(F.col("item").alias("i"), F.col("words").alias("m"), "held"),
-                  F.col("item").eqNullSafe(F.col("i")) & (F.col("words") == F.col("m")))
-            .withColumn("similarity", score).where(F.col("similarity") >= similarity)
+             .select("row", "start", "words", "wording").distinct())
+    return (close.join(windows, ["row", "start", "words"]).join(index.select("wording", "held"), "wording")
+            .withColumn("similarity", _similarity(F.col("s"), F.col("held"))).where(F.col("similarity") >= similarity)
+            .join(known.select("item", "wording").distinct(), "wording")
             .groupBy("id", "item").agg(F.max(F.struct("similarity", -F.col("start"), "words")).alias("best"))
             .select(F.col("id").alias(id_column), F.col("item").alias(item_column), F.col("best.similarity").alias("similarity"),
                     (-F.col("best.col2")).alias("start"), F.col("best.words").alias("words")))

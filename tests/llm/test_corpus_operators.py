@@ -115,6 +115,19 @@ def test_leaks_are_found_and_clean_texts_are_not(spark, docs):
     assert benchmark_leaks(more, items.limit(0)).count() == 0
 
 
+def test_changed_copies_of_items_that_repeat_or_share_a_passage_are_found(spark):
+    item, passage = sentence(60, 60), sentence(61, 50)[:-1]
+    twins = [f"{passage} {sentence(s, 10)}" for s in range(70, 75)]
+    changed = []
+    for text in (item, twins[0]):
+        words = text.split()
+        words[30] = "other"
+        changed.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(changed)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, item), (2, item), *enumerate(twins, 10)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, items).collect()} == {(0, 1), (0, 2), (1, 10)}
+
+
 def test_recurring_lines_go_and_copies_of_a_text_keep_theirs(spark, docs):
     rows = [(i, f"{sentence(i, 9)}\nPage {i} of 90 was printed here\n{sentence(100 + i, 9)}") for i in range(100, 130)]
     rows += [(i, "first own line\nsecond own line") for i in range(200, 230)]
