@@ -1,9 +1,11 @@
 """Find license notices by how much a known wording helps to compress them.
 
-A line that may be a notice is compressed alone and with each template as a
-raw dictionary. Templates are ranked by the bytes they save, and a winner
-counts only if the exact wording agrees: the differences are listed, and a
-difference in a version number or in too many words rejects it.
+Around every word that hints at a notice, the part of the paragraph that aligns
+with a template is compressed alone and with the template as a raw dictionary,
+so notices may be wrapped or stand inside longer lines. Templates are ranked by
+the bytes they save, and a winner counts only if the exact wording agrees: the
+differences are listed, and a difference in a version number, in a license's
+name or in too many words rejects it.
 """
 
 from __future__ import annotations
@@ -42,11 +44,13 @@ TEMPLATES = {
                      "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "all-rights-reserved": ["All rights reserved."],
 }
-CUE = r"(?i)licen[cs]e|permission is hereby|redistribution and use|rights reserved"
-LEAST_SAVED = 0.25  # share of a line's compressed size
-LEAST_AGREEMENT = 0.8  # share of words, of the line and of the template
+CUE = r"(?i)licen[cs]e|permission\W+is\W+hereby|redistribution\W+and\W+use|rights\W+reserved"
+LEAST_SAVED = 0.25  # share of a notice's compressed size
+LEAST_AGREEMENT = 0.8  # share of words, of the notice and of the template
 
 _WORD = re.compile(r"[\w.+-]*\w")
+_DECISIVE = re.compile(r"\d|\b(?:apache|mit|gnu|mozilla|cc|commons)\b")
+_BLANK = re.compile(r"\n[^\S\n]*\n")
 
 
 def _packer(wording: str | None) -> zstandard.ZstdCompressor:
@@ -65,51 +69,85 @@ def wording_differences(line: str, wording: str) -> tuple[float, list[str]]:
     return same / max(len(a), len(b), 1), changes
 
 
+def aligned_part(block: str, wording: str) -> tuple[int, int] | None:
+    """Where the words of ``block`` that align with ``wording`` begin and end; None if too few do."""
+    a, places = _WORD.findall(wording.lower()), list(_WORD.finditer(block))
+    b = [w[0].lower() for w in places]
+    if len(set(a) & set(b)) < LEAST_AGREEMENT * len(set(a)) - 1:
+        return None
+    longest = SequenceMatcher(None, a, b, autojunk=False).find_longest_match()
+    if not longest.size:
+        return None
+    first = max(0, longest.b - longest.a)
+    near = b[first:longest.b - longest.a + len(a)]
+    same = [m for m in SequenceMatcher(None, a, near, autojunk=False).get_matching_blocks() if m.size]
+    return places[first + same[0].b].start(), places[first + same[-1].b + same[-1].size - 1].end()
+
+
 class LicenseScanner:
-    """Names the license of single lines; remembers lines seen lately."""
+    """Names the license of notices; remembers blocks seen lately."""
 
     def __init__(self, templates: dict[str, list[str]]) -> None:
         self._alone = _packer(None)
         self._packers = [(name, wording, _packer(wording)) for name, wordings in templates.items() for wording in wordings]
-        self.scan = lru_cache(maxsize=10_000)(self._scan)
-
-    def _scan(self, line: str) -> tuple[str, float, list[str]] | None:
-        raw = line.encode("utf-8", "replace")
-        alone = len(self._alone.compress(raw))
-        ranked = sorted(((1 - len(packer.compress(raw)) / alone, name, wording) for name, wording, packer in self._packers),
-                        key=lambda r: (-r[0], r[1], r[2]))
-        for saved, name, wording in ranked:
-            if saved < LEAST_SAVED:
-                return None
-            agreement, changes = wording_differences(line, wording)
-            if agreement >= LEAST_AGREEMENT and not any(re.search(r"\d", change) for change in changes):
-                return name, saved, changes
-        return None
+        self._reach = 2 * max((len(wording) for _, wording, _ in self._packers), default=0)
+        self._scan = lru_cache(maxsize=10_000)(self._best)
+
+    def _best(self, block: str, cue: int) -> tuple[int, int, str, float, list[str]] | None:
+        """(begin, end, license, saved, differences) of the notice that holds the character ``cue``."""
+        found = []
+        for name, wording, packer in self._packers:
+            part = aligned_part(block, wording)
+            if part is None or not part[0] <= cue < part[1]:
+                continue
+            notice = block[part[0]:part[1]]
+            agreement, changes = wording_differences(notice, wording)
+            if agreement < LEAST_AGREEMENT or any(_DECISIVE.search(change) for change in changes):
+                continue
+            raw = notice.encode("utf-8", "replace")
+            alone = len(self._alone.compress(raw))
+            saved = alone - len(packer.compress(raw))
+            if saved >= LEAST_SAVED * alone:
+                found.append((-saved, len(changes), name, *part, saved / alone, changes))
+        if not found:
+            return None
+        _, _, name, begin, end, share, changes = min(found)
+        return begin, end, name, share, changes
+
+    def notices(self, text: str) -> Iterator[tuple[int, str, float, list[str]]]:
+        """(begin, license, saved, differences) of every notice in ``text``, in order."""
+        done = 0
+        for cue in re.finditer(CUE, text):
+            if cue.start() < done:
+                continue
+            low, high = max(done, cue.start() - self._reach), cue.end() + self._reach
+            low = max([low, *(m.end() for m in _BLANK.finditer(text, low, cue.start()))])
+            blank = _BLANK.search(text, cue.end(), high)
+            best = self._scan(text[low:blank.start() if blank else high], cue.start() - low)
+            if best:
+                done = low + best[1]
+                yield low + best[0], *best[2:]
 
 
 def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                   templates: dict[str, list[str]] | None = None) -> DataFrame:
     """(id, line, start, license, saved, differences) for every license notice.
 
-    ``line`` counts from 0 and ``start`` characters from the text's beginning;
-    ``saved`` is the share of compressed bytes that the template saves. Texts
+    ``line`` is the line in which the notice begins, from 0, and ``start`` that
+    line's first character, counted from the text's beginning; ``saved`` is the share of compressed bytes that the template saves. Texts
     are whole; lines of any length are read. NULL and empty texts have no
     notices. Repeated rows give repeated results. Other columns are ignored. An
     empty table gives an empty result.
     """
     wordings = TEMPLATES if templates is None else templates
-    cue = re.compile(CUE)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scanner = LicenseScanner(wordings)
         for batch in batches:
             found = []
             for doc, text in zip(batch["id"], batch["text"]):
-                start = 0
-                for number, line in enumerate(text.split("\n")):
-                    if cue.search(line) and (notice := scanner.scan(line.strip())):
-                        found.append((doc, number, start, *notice))
-                    start += len(line) + 1
+                for begin, *notice in scanner.notices(text):
+                    found.append((doc, text.count("\n", 0, begin), text.rfind("\n", 0, begin) + 1, *notice))
             yield pd.DataFrame(found, columns=["id", "line", "start", "license", "saved", "differences"]).astype({"id": "Int64"})
 
     return (docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))

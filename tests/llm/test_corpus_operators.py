@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import textwrap
 import zipfile
 
 import numpy as np
@@ -103,6 +104,19 @@ def test_license_versions_are_told_apart(spark):
     assert [(r.doc_id, r.line, r.start, r.license) for r in sorted(rows)] == [(0, 1, 6, "GPL-3.0"), (1, 0, 0, "GPL-2.0")]
 
 
+def test_wrapped_embedded_and_full_length_notices_are_found(spark):
+    grant = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+             "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
+             "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+             "Software, and to permit persons to whom the Software is furnished to do so.")
+    texts = ["# Licensed under the Apache License, Version 2.0 (the \"License\");\n# you may not use this file except in "
+             "compliance\n# with the License.", grant, textwrap.fill(grant, 70),
+             "Copyright 2020 Example Ltd. All rights reserved.", "It was released under the new license last year."]
+    rows = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.line, r.license) for r in rows) == [
+        (0, 0, "Apache-2.0"), (1, 0, "MIT"), (2, 0, "MIT"), (3, 0, "all-rights-reserved")]
+
+
 def test_leaks_are_found_and_clean_texts_are_not(spark, docs):
     item, changed = sentence(8, 40), sentence(8, 40).split()
     changed[20] = "other"
