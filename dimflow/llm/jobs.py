@@ -1,4 +1,4 @@
-"""Corpus jobs over a folder of tables: ``documents``, ``pages``, ``benchmark`` and ``labels``."""
+"""Corpus jobs over a folder of tables: ``documents``, ``pages``, ``benchmark``, ``labels`` and ``conversations``."""
 
 from __future__ import annotations
 
@@ -12,7 +12,10 @@ from dimflow.llm.line_templates import drop_recurring_lines
 from dimflow.llm.mixture import mix_sources
 from dimflow.llm.near_duplicates import near_duplicates
 from dimflow.llm.packaged_archives import read_archives, write_archives
+from dimflow.llm.page_text import main_text
+from dimflow.llm.prefix_trie import coded_turns, lend_openings, prefix_trie
 from dimflow.llm.quality import ACCEPT, learn_quality, quality_score
+from dimflow.llm.ranked_search import ranked_search
 from dimflow.llm.repeated_passages import drop_repeated_passages
 from dimflow.llm.url_filters import ALLOW, BLOCK, judge_urls
 from dimflow.sources.files import scratch_root
@@ -86,3 +89,19 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item that a document holds."""
     return benchmark_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best."""
+    return ranked_search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def conversation_openings(spark: SparkSession, folder: str) -> DataFrame:
+    """The trie of conversation beginnings, after conversations took over shared first turns."""
+    return prefix_trie(lend_openings(coded_turns(_table(spark, folder, "conversations"))))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    texts = main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
