@@ -55,25 +55,30 @@ def new_records(source: DataFrame, current: DataFrame, spec: DimensionSpec) -> D
     return exclude_keys(source, keep_keys(current, source, spec.key), spec.key)
 
 
-def _paired(source: DataFrame, current: DataFrame, spec: DimensionSpec,
-            strict: bool) -> DataFrame:
-    tgt = current.select(*spec.key, F.col(spec.surrogate_key),
-                         target_digest(spec, strict).alias("__target_hash"))
-    return (source.withColumn("__source_hash", digest(spec, strict))
-            .join(tgt, list(spec.key), "inner"))
+def judged_records(source: DataFrame, current: DataFrame, spec: DimensionSpec, strict: bool = False) -> DataFrame:
+    """Source rows whose key has a current version, each once, with ``__digest``, ``__changed`` and the version's key.
+
+    A key with several current versions has changed if any of them differs; the
+    greatest key of the differing ones is given, or of all if none does. Versions
+    are digested after the join, so only those of the batch's keys are.
+    """
+    rows = source.select(*spec.key, F.struct(*source.columns).alias("__row"), digest(spec, strict).alias("__digest"))
+    verdict = F.struct((target_digest(spec, strict) != F.col("__digest")).alias("changed"), F.col(spec.surrogate_key).alias("sk"))
+    return (current.join(rows, list(spec.key)).select(*spec.key, "__row", "__digest", verdict.alias("__verdict"))
+            .groupBy(*spec.key).agg(F.any_value("__row").alias("__row"), F.any_value("__digest").alias("__digest"),
+                                    F.max("__verdict").alias("__verdict"))
+            .select("__row.*", "__digest", F.col("__verdict.changed").alias("__changed"),
+                    F.col("__verdict.sk").alias(spec.surrogate_key)))
 
 
 def changed_records(source: DataFrame, current: DataFrame, spec: DimensionSpec,
                     strict: bool = False) -> DataFrame:
     """Source rows whose digest differs from their current version's, with its key."""
-    return (_paired(source, current, spec, strict)
-            .where(F.col("__source_hash") != F.col("__target_hash"))
-            .select(*source.columns, spec.surrogate_key))
+    return judged_records(source, current, spec, strict).where("__changed").select(*source.columns, spec.surrogate_key)
 
 
 def unchanged_records(source: DataFrame, current: DataFrame, spec: DimensionSpec,
                       strict: bool = False) -> DataFrame:
     """Source rows equal to their current version (key, version key, carried columns)."""
-    return (_paired(source, current, spec, strict)
-            .where(F.col("__source_hash") == F.col("__target_hash"))
+    return (judged_records(source, current, spec, strict).where("NOT __changed")
             .select(*spec.key, spec.surrogate_key, *spec.carried))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimflow.functions.time import ts_literal
-from dimflow.operators.changes import digest, is_current, split_current_history, target_digest
+from dimflow.operators.changes import digest, is_current, judged_records, split_current_history
 from dimflow.operators.keys import assign_keys
 from dimflow.operators.relational import exclude_keys, keep_keys, union_by_name
 from dimflow.sources.files import stored
@@ -94,24 +94,11 @@ class MergeResult:
             F.count(F.when(~F.col("__changed"), 1)).alias("unchanged_rows")))
 
 
-def matched_versions(current: DataFrame, source: DataFrame, spec: DimensionSpec,
-                     strict: bool = False) -> DataFrame:
-    """The batch row of every current version that has one, with both its ``__digest`` and ``__changed``.
-
-    Versions are digested after the join, so only those of the batch's keys are.
-    """
-    rows = source.select(*spec.key, F.struct(*spec.attributes).alias("__row"), digest(spec, strict).alias("__digest"))
-    return (current.join(rows, list(spec.key))
-            .select("__row.*", "__digest", (target_digest(spec, strict) != F.col("__digest")).alias("__changed")))
-
-
-def kept_versions(current: DataFrame, changed: DataFrame, spec: DimensionSpec, run_ts: datetime,
-                  strict: bool = False) -> DataFrame:
-    """Current versions, closed at ``run_ts`` where they differ from the ``__digest`` that ``changed`` has for their key."""
+def kept_versions(current: DataFrame, changed: DataFrame, spec: DimensionSpec, run_ts: datetime) -> DataFrame:
+    """Current versions, closed at ``run_ts`` where ``changed`` has their key."""
     t = ts_literal(run_ts)
-    differs = F.col("__digest").isNotNull() & (target_digest(spec, strict) != F.col("__digest"))
     closed = {spec.flag: F.lit(spec.closed_value), spec.valid_to: t, spec.load_date: t}
-    rows = current.join(changed, list(spec.key), "left").withColumn("__closed", differs)
+    rows = current.join(changed.select(*spec.key, F.lit(True).alias("__closed")), list(spec.key), "left")
     return _with_digests(rows, spec).select(
         *[F.when(F.col("__closed"), closed[c]).otherwise(F.col(c)).alias(c) if c in closed else F.col(c)
           for c in spec.columns])
@@ -135,9 +122,9 @@ def scd2_merge(dim: DataFrame, source: DataFrame, spec: DimensionSpec, run_ts: d
     ``tracking.last_surrogate_key``.
     """
     current, history = split_current_history(dim, spec)
-    matched = stored(matched_versions(current, source, spec, strict))
+    matched = stored(judged_records(source.select(*spec.attributes), current, spec, strict).drop(spec.surrogate_key))
     changed = matched.where("__changed")
-    kept = kept_versions(current, changed.select(*spec.key, "__digest").distinct(), spec, run_ts, strict)
+    kept = kept_versions(current, changed, spec, run_ts)
     new = exclude_keys(source, matched, spec.key)
     opened = open_versions(new, changed, spec, run_ts, last_key)
     dimension = union_by_name(_with_digests(history, spec).select(*spec.columns), kept, opened)
@@ -163,6 +150,20 @@ def merge_by_parts(dim: DataFrame, source: DataFrame, spec: DimensionSpec, run_t
     )
 
 
+def undo_loads(dim: DataFrame, spec: DimensionSpec, since: datetime) -> DataFrame:
+    """The dimension without the effects of any load that ran at ``since`` or later.
+
+    Versions opened since are gone, and versions closed since are open again as
+    they were. Surrogate keys never change, so undoing a merge gives back the
+    dimension it was given.
+    """
+    t = ts_literal(since)
+    kept = dim.where(~F.coalesce(F.col(spec.valid_from) >= t, F.lit(False)))
+    closed_since = F.coalesce((F.col(spec.flag) == spec.closed_value) & (F.col(spec.valid_to) >= t), F.lit(False))
+    reopened = {spec.flag: F.lit(spec.current_value), spec.valid_to: _open_end(spec), spec.load_date: F.col(spec.valid_from)}
+    return kept.withColumns({c: F.when(closed_since, new).otherwise(F.col(c)) for c, new in reopened.items()})
+
+
 def null_open_end(dim: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Show open versions with a NULL end instead of the far-future value."""
     return dim.withColumn(
@@ -178,6 +179,6 @@ def _open_end_literal(spec: DimensionSpec) -> Column:
 
 __all__ = [
     "MergeResult", "carry_forward", "expire_versions", "initial_load", "is_current",
-    "kept_versions", "matched_versions", "merge_by_parts", "null_open_end", "open_versions", "scd2_merge",
-    "stamp_open_version",
+    "kept_versions", "merge_by_parts", "null_open_end", "open_versions", "scd2_merge",
+    "stamp_open_version", "undo_loads",
 ]

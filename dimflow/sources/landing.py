@@ -8,6 +8,7 @@ lands a folder of CSV extracts.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -112,3 +113,30 @@ def land_csv_folder(spark: SparkSession, path: str, run_ts: datetime,
     refused = heads.where(F.col("header") != F.lit(header)).select(
         "file_name", "header", F.lit("bad_header").alias("reason"))
     return landed, refused
+
+
+def land_renamed_files(spark: SparkSession, path: str, run_ts: datetime, header: str = CUSTOMER_HEADER) -> DataFrame:
+    """Rows of the CSV files under ``path`` whose header is not exactly ``header``, matched by column name.
+
+    Each value comes from the first column of its name, wherever that stands; a
+    column that a file lacks is NULL, and columns of other names are dropped.
+    Values may hold separators, doubled quotes and line breaks inside quotes.
+    They stay text and unchanged, but for empty text, which becomes NULL.
+    """
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("position"))
+    heads = lines.where("start = 0").groupBy("file_name").agg(F.min_by("value", "position").alias("header"))
+    # One path for each refused file reaches the driver, as for any list of files to read.
+    refused = (heads.where(F.col("header") != header).groupBy("header").agg(F.collect_list("file_name").alias("files"))
+               .collect())
+    names = header.split(",")
+    landed = spark.createDataFrame([], "file_name string, " + ", ".join(f"{n} string" for n in names))
+    for row in refused:
+        given = next(csv.reader([row["header"]]))
+        rows = (spark.read.schema(", ".join(f"c{i} string" for i in range(len(given))))
+                .options(header=True, multiLine=True, quote='"', escape='"', mode="PERMISSIVE")
+                .csv(row["files"]).withColumn("file_name", F.col("_metadata.file_path")))
+        value = {n: F.nullif(F.col(f"c{given.index(n)}"), F.lit("")) if n in given else F.lit(None).cast("string") for n in names}
+        landed = landed.unionByName(rows.select("file_name", *[value[n].alias(n) for n in names]))
+    return landed.withColumn("load_date", ts_literal(run_ts))

@@ -262,13 +262,16 @@ def test_fused_merge_equals_the_merge_from_separate_operators(spark):
     assert fused == parts
 
 
-def test_each_current_version_of_a_key_is_judged_by_its_own_values(spark):
-    d = dim(spark, [version(1, "1"), version(2, "1", first="Old")])
-    src = silver_of(spark, [line("1")])
-    m = scd2.scd2_merge(d, src, SPEC, T, 2)
-    assert {r.customer_sk: r.current_flag for r in m.dimension.collect()} == {1: "Y", 2: "N", 3: "Y"}
+@pytest.mark.parametrize("second", ["Ana", "Older"])
+def test_a_changed_key_with_two_open_versions_keeps_one(spark, second):
+    d = dim(spark, [version(1, "1", first=second), version(2, "1", first="Old"), version(3, "2"), version(4, "2")])
+    src = silver_of(spark, [line("1"), line("2")])
+    m = scd2.scd2_merge(d, src, SPEC, T, 4)
+    rows = m.dimension.collect()
+    assert {r.customer_sk: r.current_flag for r in rows} == {1: "N", 2: "N", 3: "Y", 4: "Y", 5: "Y"}
     stats = m.stats().collect()[0]
-    assert (m.source.count(), stats.new_rows + stats.changed_rows + stats.unchanged_rows) == (1, 2)
+    assert (stats.new_rows, stats.changed_rows, stats.unchanged_rows) == (0, 1, 1)
+    assert sorted(map(tuple, rows)) == sorted(map(tuple, scd2.merge_by_parts(d, src, SPEC, T, 4).collect()))
 
 
 def test_match_current_has_null_same_without_a_current_version(spark):

@@ -105,7 +105,7 @@ def test_a_small_batch_never_shuffles_the_dimension(spark, small_batch):
     plain = small_batch.join(current.select("cust_id"), "cust_id", "left_anti")
     assert whole_dimension_shuffles(plan_of(plain, "simple"))  # what the operators avoid
     for df in (new, changed, changes.match_current(small_batch, current, SPEC),
-               scd2.matched_versions(current, small_batch, SPEC),
+               changes.judged_records(small_batch, current, SPEC),
                scd2.scd2_merge(dim, small_batch, SPEC, ts(2026, 2, 1, 2), 10**6).dimension):
         assert not whole_dimension_shuffles(plan_of(df, "simple"))
 
