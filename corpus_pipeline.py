@@ -31,16 +31,19 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates.
+    """Keep the document with the smallest id of each group of near-duplicates.
 
-    Of rows that repeat an id, one stays. Rows with a NULL id all stay.
+    Rows are told apart by id and text together, so different texts under one
+    id, or without an id, are judged apart. Of equal rows one stays.
     """
-    groups = near_duplicates(docs).checkpoint()
-    extra = groups.where("NOT kept").select("doc_id").distinct()
-    repeated = groups.where("kept AND doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    first = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return (docs.join(extra.unionByName(repeated), "doc_id", "left_anti")
-            .unionByName(first.join(extra, "doc_id", "left_anti")).select(*docs.columns))
+    own = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    rows = own.groupBy("__row").agg(F.min("doc_id").alias("id"), F.count("*").alias("times"))
+    groups = near_duplicates(own, id_column="__row").select("__row", "component_id").distinct().join(rows, "__row").checkpoint()
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "__row")).alias("first"))
+    extra = groups.join(first.select("first.__row"), "__row", "left_anti").select("__row")
+    repeated = groups.where("times > 1").select("__row")
+    once = own.join(repeated, "__row", "left_semi").dropDuplicates(["__row"])
+    return own.join(repeated, "__row", "left_anti").unionByName(once).join(extra, "__row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

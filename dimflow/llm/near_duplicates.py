@@ -33,7 +33,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.llm.components import connected_components
+from dimflow.operators.components import connected_components
 from dimflow.llm.wordhash import mix, odd_numbers, shingle_set, word_hashes
 from dimflow.sources.files import checkpoint_dir, scratch_root
 
