@@ -21,17 +21,18 @@ from dimflow.llm.bitmaps import bitmap, let, may_hold, words_of
 from dimflow.sources.files import checkpoint_dir
 
 WIDTH = 5
+SHORTEST = 3  # words of an item that is found inside a text; shorter ones say too little
 SIMILARITY = 0.8
 RADIUS = 20  # sets of this similarity differ in 10 of 64 bits on average, and in more than 20 once in 3,000 cases
 FILTER_BITS = 22
 BROADCAST_SHINGLES = 1_000_000  # of the benchmark, about 40 bytes each
 
 
-def _shingles(words: Column) -> Column:
-    """Hashes of ``WIDTH`` words each, in order; of all words if there are fewer."""
+def _shingles(words: Column, width: int = WIDTH) -> Column:
+    """Hashes of ``width`` words each, in order; of all words if there are fewer."""
     return let(words, lambda w: F.when(F.size(w) == 0, F.array().cast("array<bigint>")).otherwise(
-        F.transform(F.sequence(F.lit(0), F.greatest(F.size(w) - WIDTH, F.lit(0))),
-                    lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(WIDTH)]))))
+        F.transform(F.sequence(F.lit(0), F.greatest(F.size(w) - width, F.lit(0))),
+                    lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(width)]))))
 
 
 def _simhash(shingles: Column) -> Column:
@@ -71,7 +72,8 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id"
     ``start`` is the window's first word, from 0, and ``words`` its length.
     Case, punctuation and white space make no difference.
 
-    An item of fewer than five words is found only where it is a whole text.
+    An item of three or four words is found where a text holds exactly these
+    words in a row, and a shorter one only where it is a whole text.
     Texts without words hold no item, and items without words are in no text.
     A row with a NULL id is reported with a NULL id. Rows that repeat an id are
     reported once for each item. Other columns are ignored. An empty table on
@@ -94,24 +96,48 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id"
                        lambda x: F.exists(x["s"], lambda s: may_hold(x["cells"], s, FILTER_BITS))))
             .select("id", F.xxhash64("id", "text").alias("row"), words_of(F.col("text")).alias("w"))
             .dropDuplicates(["row"]).checkpoint())
-    seeds = places.select("shingle", "offset", "words").distinct()
+    # A window is compared only with the items whose shingle opened it: all others have none in common.
+    seeds = places.select("shingle", "offset", "words", "wording").distinct()
     if seeds.count() <= BROADCAST_SHINGLES:
         seeds = F.broadcast(seeds)
-    starts = (near.select("row", F.posexplode(_shingles(F.col("w"))).alias("place", "shingle")).join(seeds, "shingle")
-              .select("row", F.greatest(F.col("place") - F.col("offset"), F.lit(0)).alias("start"), "words").distinct())
+    opened = (near.select("row", F.posexplode(_shingles(F.col("w"))).alias("place", "shingle")).join(seeds, "shingle")
+              .select("row", F.greatest(F.col("place") - F.col("offset"), F.lit(0)).alias("start"), "words", "wording")
+              .distinct().checkpoint())
+    starts = opened.select("row", "start", "words").distinct()
     windows = (near.join(starts, "row")
                .select("row", "id", "start", "words", _shingles(F.slice("w", F.col("start") + 1, F.col("words"))).alias("s"))
                .select("row", "id", "start", "words", F.array_distinct("s").alias("s"), _simhash(F.col("s")).alias("print"))
                .checkpoint())
 
-    blocks = index.select("wording", "words", F.col("print").alias("other"), F.explode(_blocks(F.col("print"))).alias("b"))
-    close = (windows.select("row", "start", "words", "print", F.explode(_blocks(F.col("print"))).alias("b"))
-             .join(blocks, ["words", "b"])
+    blocks = index.select("wording", F.col("print").alias("other"), F.explode(_blocks(F.col("print"))).alias("b"))
+    close = (windows.select("row", "start", "words", "print").join(opened, ["row", "start", "words"])
+             .withColumn("b", F.explode(_blocks(F.col("print")))).join(blocks, ["wording", "b"])
              .where(F.bit_count(F.col("print").bitwiseXOR(F.col("other"))) <= RADIUS)
              .select("row", "start", "words", "wording").distinct())
-    return (close.join(windows, ["row", "start", "words"]).join(index.select("wording", "held"), "wording")
-            .withColumn("similarity", _similarity(F.col("s"), F.col("held"))).where(F.col("similarity") >= similarity)
-            .join(known.select("item", "wording").distinct(), "wording")
+    found = (close.join(windows, ["row", "start", "words"]).join(index.select("wording", "held"), "wording")
+             .withColumn("similarity", _similarity(F.col("s"), F.col("held"))).where(F.col("similarity") >= similarity)
+             .select("id", "wording", "similarity", "start", "words"))
+    for width in range(SHORTEST, WIDTH):
+        short = known.where(F.col("words") == width).select("wording", "words", F.col("s")[0].alias("shingle")).distinct()
+        if not short.isEmpty():
+            found = found.unionByName(_exact_places(docs, id_column, text_column, short, width))
+    return (found.join(known.select("item", "wording").distinct(), "wording")
             .groupBy("id", "item").agg(F.max(F.struct("similarity", -F.col("start"), "words")).alias("best"))
             .select(F.col("id").alias(id_column), F.col("item").alias(item_column), F.col("best.similarity").alias("similarity"),
                     (-F.col("best.col2")).alias("start"), F.col("best.words").alias("words")))
+
+
+def _exact_places(docs: DataFrame, id_column: str, text_column: str, short: DataFrame, width: int) -> DataFrame:
+    """Where texts hold all ``width`` words of a short item in a row."""
+    cells = bitmap(short, "shingle", FILTER_BITS)
+
+    def place(words: Column, i: Column) -> Column:
+        # An item's only shingle is filled up with NULLs, as those of all texts of fewer than ``WIDTH`` words.
+        return F.struct(i.alias("start"), F.xxhash64(*[F.get(words, i + k) for k in range(width)]).alias("shingle"))
+
+    held = let(F.struct(words_of(F.col("text")).alias("w"), F.col("cells")), lambda x: F.filter(
+        F.transform(F.sequence(F.lit(0), F.greatest(F.size(x["w"]) - width, F.lit(0))), lambda i: place(x["w"], i)),
+        lambda p: may_hold(x["cells"], p["shingle"], FILTER_BITS)))
+    return (docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), cells.alias("cells"))
+            .select("id", F.explode(held).alias("p")).select("id", "p.start", "p.shingle").join(short, "shingle")
+            .select("id", "wording", F.lit(1.0).alias("similarity"), "start", "words"))

@@ -128,11 +128,11 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     cut = numbered.join(last, ["place", "size", "number"]).select("place", "size", F.col("draw").alias("cut"))
     table = (plan.join(cut, ["place", "size"], "left").join(targets, "place")
              .select(F.col("source").alias("__source"), F.col("size").alias("__planned"), "source_size",
-                     "target", F.col("copies").alias("__copies"), "cut").checkpoint())
+                     "target", F.col("copies").alias("__copies"), F.col("cut").alias("__cut")).checkpoint())
     if table.count() <= BROADCAST_ROWS:
         table = F.broadcast(table)
     return (own.join(table, F.col(source_column).eqNullSafe(F.col("__source"))
                      & (F.col("__size") == F.col("__planned")))
             .withColumn("size", F.col("__size"))
-            .withColumn("copies", F.col("__copies") + F.coalesce(F.col("__draw") <= F.col("cut"), F.lit(False)).cast("int"))
-            .drop("__size", "__draw", "__source", "__planned", "__copies", "cut"))
+            .withColumn("copies", F.col("__copies") + F.coalesce(F.col("__draw") <= F.col("__cut"), F.lit(False)).cast("int"))
+            .drop("__size", "__draw", "__source", "__planned", "__copies", "__cut"))

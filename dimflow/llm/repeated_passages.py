@@ -71,9 +71,9 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
     firsts = (units.groupBy("a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n"))
               .where("n > 1").select("a", "b", "first"))
     repeats = (units.join(firsts, ["a", "b"]).where(~place.eqNullSafe(F.col("first")))
-               .groupBy("row").agg(F.collect_set("unit").alias("__units")))
+               .groupBy(F.col("row").alias("__row")).agg(F.collect_set("unit").alias("__units")))
     own = docs.drop("removed").withColumn("__row", row)
-    joined = own.join(repeats, F.col("__row") == F.col("row"), "left").drop("__row", "row")
+    joined = own.join(repeats, "__row", "left").drop("__row")
 
     @F.pandas_udf("struct<text:string,removed:array<struct<start:long,end:long>>>")
     def cut(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:

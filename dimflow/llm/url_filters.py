@@ -87,11 +87,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], links: D
     classes = names.groupBy("component").agg(
         (F.coalesce(F.max(F.col("v") == BLOCK), F.lit(False))
          & ~F.coalesce(F.max(F.col("v") == ALLOW), F.lit(False))).alias("blocked"))
-    blocked = hashed.join(classes.where("blocked"), "component").select(F.col("node").alias("__node"), "blocked")
-    own = pages.drop("host", "path", "rule", "verdict", "blocked") if url_column not in ("host", "path") else pages
+    blocked = hashed.join(classes.where("blocked"), "component").select(F.col("node").alias("__node"), F.col("blocked").alias("__blocked"))
+    own = pages.drop("host", "path", "rule", "verdict") if url_column not in ("host", "path") else pages
     return (own.withColumn("host", url_host(url)).withColumn("path", url_path(url))
             .withColumn("__rule", matching_rule(F.col("host"), F.col("path"), rules))
             .join(blocked, F.xxhash64(_address(url)) == F.col("__node"), "left")
             .withColumn("rule", F.col("__rule")["rule"])
-            .withColumn("verdict", F.coalesce(F.col("__rule")["verdict"], F.when(F.col("blocked"), BLOCK), F.lit(ALLOW)))
-            .drop("__rule", "__node", "blocked"))
+            .withColumn("verdict", F.coalesce(F.col("__rule")["verdict"], F.when(F.col("__blocked"), BLOCK), F.lit(ALLOW)))
+            .drop("__rule", "__node", "__blocked"))

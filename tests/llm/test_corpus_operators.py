@@ -217,3 +217,47 @@ def test_members_of_a_zip_archive_are_located():
         packed.comment = b"note"
     found = {name: raw.getvalue()[at:at + length] for name, (at, length) in zip_members(raw).items()}
     assert found == {"a": b"first", "b": b"second"}
+
+
+def test_items_of_every_length_are_found_as_by_comparing_all_windows(spark):
+    items = {n: sentence(600 + n, n)[:-1] for n in (3, 4, 5, 6, 9, 20, 60)}
+    docs = {}
+    for n, item in items.items():
+        words = item.split()
+        docs[n] = f"{sentence(700 + n, 30)} {item} {sentence(800 + n, 30)}"
+        docs[100 + n] = " ".join([*sentence(900 + n, 20).split(), *words[:-1], "altered", *sentence(950 + n, 20).split()])
+        docs[200 + n] = " ".join([*words[:n // 2], "altered", *words[n // 2 + 1:]])
+
+    def shingles(words):
+        return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))}
+
+    expected = set()
+    for d, text in docs.items():
+        words = text.replace(".", "").split()
+        for n, item in items.items():
+            own = shingles(item.split())
+            windows = (shingles(words[i:i + n]) for i in range(max(1, len(words) - n + 1)))
+            if any(len(own & w) >= 0.8 * len(own | w) for w in windows):
+                expected.add((d, n))
+    got = benchmark_leaks(spark.createDataFrame(list(docs.items()), "doc_id long, text string"),
+                          spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == expected and len(expected) >= len(items)
+
+
+def test_columns_of_any_name_survive(spark):
+    names = ["row", "cut", "blocked", "copy", "id", "word", "group", "n", "line", "code", "unit", "place", "draw", "html", "url"]
+    base = spark.createDataFrame([(i, f"{sentence(i, 20)}\n{sentence(1, 60)}", "s") for i in range(12)],
+                                 "doc_id long, text string, source string")
+    docs = base.select("*", *[F.lit(f"my {n}").alias(n) for n in names])
+    for result in (mix_sources(docs), drop_repeated_passages(docs), drop_recurring_lines(docs), judge_urls(docs, [])):
+        rows = result.collect()
+        assert len(rows) == 12 and all(r[n] == f"my {n}" for r in rows for n in names)
+
+
+def test_sketches_group_near_copies_alone():
+    from dimflow.llm.copy_groups import AGREE, sketch
+    base = sentence(2, 400).split()
+    values = [sketch(" ".join([*base[:i * 9], "x", *base[i * 9 + 1:]]))[1] for i in range(40)]
+    others = [sketch(sentence(i, 400))[1] for i in range(100, 140)]
+    assert min((a == values[0]).mean() for a in values) > AGREE > max((a == values[0]).mean() for a in others)
+    assert len(sketch(" \n")[0]) == 0
