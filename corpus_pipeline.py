@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dimflow.llm.decontaminate import benchmark_leaks
 from dimflow.llm.line_templates import drop_recurring_lines
 from dimflow.llm.mixture import mix_sources
-from dimflow.llm.near_duplicates import near_duplicates
+from dimflow.llm.near_duplicates import BROADCAST_IDS, near_duplicates
 from dimflow.llm.quality import ACCEPT, learn_quality, quality_score
 from dimflow.sources.files import scratch_root
 
@@ -40,17 +40,24 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     rows = own.groupBy("__row").agg(F.min("doc_id").alias("id"), F.count("*").alias("times"))
     groups = near_duplicates(own, id_column="__row").select("__row", "component_id").distinct().join(rows, "__row").checkpoint()
     first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "__row")).alias("first"))
-    extra = groups.join(first.select("first.__row"), "__row", "left_anti").select("__row")
-    repeated = groups.where("times > 1").select("__row")
-    once = own.join(repeated, "__row", "left_semi").dropDuplicates(["__row"])
-    return own.join(repeated, "__row", "left_anti").unionByName(once).join(extra, "__row", "left_anti").select(*docs.columns)
+    extra = _ids(groups.join(first.select("first.__row"), "__row", "left_anti"))
+    repeated = _ids(groups.where("times > 1"))
+    kept = own.join(extra, "__row", "left_anti")
+    once = kept.join(repeated, "__row", "left_semi").dropDuplicates(["__row"])
+    return kept.join(repeated, "__row", "left_anti").unionByName(once).select(*docs.columns)
+
+
+def _ids(rows: DataFrame) -> DataFrame:
+    """The distinct ``__row`` of ``rows``; if few enough, they are broadcast, so that no text is shuffled."""
+    ids = rows.select("__row").distinct().checkpoint()
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold an item of ``benchmark``; rows with a NULL id go by their text."""
     own = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
     leaks = benchmark_leaks(own, spark.read.parquet(f"{folder}/benchmark.parquet"), id_column="__row")
-    return own.join(leaks.select("__row").distinct(), "__row", "left_anti").select(*docs.columns)
+    return own.join(_ids(leaks), "__row", "left_anti").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
