@@ -7,6 +7,8 @@ mixed to target weights.
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,12 @@ from dimflow.llm.quality import ACCEPT, learn_quality, quality_score
 from dimflow.sources.files import scratch_root
 
 
+def free_disk(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished stages, which it does when both sides of the driver forget their frames."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that a model fitted to ``labels`` rejects; NULL and empty texts are scored, too."""
     model = learn_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
@@ -36,6 +44,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     Rows are told apart by id and text together, so different texts under one
     id, or without an id, are judged apart. Of equal rows one stays.
     """
+    free_disk(spark)
     own = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
     rows = own.groupBy("__row").agg(F.min("doc_id").alias("id"), F.count("*").alias("times"))
     groups = near_duplicates(own, id_column="__row").select("__row", "component_id").distinct().join(rows, "__row").checkpoint()
@@ -55,6 +64,7 @@ def _ids(rows: DataFrame) -> DataFrame:
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold an item of ``benchmark``; rows with a NULL id go by their text."""
+    free_disk(spark)
     own = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
     leaks = benchmark_leaks(own, spark.read.parquet(f"{folder}/benchmark.parquet"), id_column="__row")
     return own.join(_ids(leaks), "__row", "left_anti").select(*docs.columns)
@@ -62,6 +72,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the mix takes, a row for every time; ``copy`` counts from 1."""
+    free_disk(spark)
     return (mix_sources(docs).where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
             .select(*docs.columns, "size", "target", "copy"))
 
