@@ -216,3 +216,28 @@ def version_at(records: DataFrame, dim: DataFrame, spec: DimensionSpec,
 
     answers = simple.unionByName(hard.select(*keys, "__t", sk))
     return records.join(answers.withColumnRenamed("__t", time_col), [*keys, time_col], "left")
+
+
+def amounts_then_and_now(records: DataFrame, dim: DataFrame, spec: DimensionSpec, time: str, amount: str,
+                         group: str) -> DataFrame:
+    """(month, ``group``, then, now): records and amounts by their key's group at the time, and by its group today.
+
+    Months are UTC calendar months of ``time``; records without a time have none.
+    ``then`` and ``now`` are structs of ``rows`` and ``amount``. Records of keys
+    without a version count under a NULL group; NULL amounts add nothing.
+    """
+    sk = spec.surrogate_key
+    groups = dim.select(sk, F.col(group).alias("group_then"))
+    today = (current_snapshot(dim, spec).groupBy(*spec.key).agg(F.max_by(group, sk).alias("group_now")))
+    placed = version_at(records, dim, spec, time).join(groups, sk, "left").join(today, list(spec.key), "left")
+    day = F.date_from_unix_date(F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int"))
+    sums = (placed.groupBy(F.trunc(day, "month").alias("month"), "group_then", "group_now")
+            .agg(F.count("*").alias("rows"), F.coalesce(F.sum(amount), F.lit(0)).alias("amount")))
+    value = F.struct("rows", "amount")
+    sides = F.explode(F.array(F.struct(F.col("group_then").alias(group), value.alias("then"), F.lit(None).alias("now")),
+                              F.struct(F.col("group_now").alias(group), F.lit(None).alias("then"), value.alias("now"))))
+
+    def total(side: str) -> Column:
+        return F.struct(*[F.coalesce(F.sum(f"side.{side}.{c}"), F.lit(0)).alias(c) for c in ("rows", "amount")]).alias(side)
+
+    return sums.select("month", sides.alias("side")).groupBy("month", f"side.{group}").agg(total("then"), total("now"))

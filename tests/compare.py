@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("customer_feed", "landing_files", "country_lookup", "customer_dim", "load_tracker",
-          "customer", "nation", "region", "events")
+          "customer", "nation", "region", "events", "orders")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
