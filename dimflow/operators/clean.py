@@ -138,19 +138,20 @@ def build_silver(valid_lines: DataFrame, silver_lookup: DataFrame, run_ts: datet
 
 
 def build_silver_batches(valid_lines: DataFrame, silver_lookup: DataFrame, batch_col: str,
-                         lookup_rows: int | None = None) -> DataFrame:
+                         lookup_rows: int | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Silver records of many batches in one pass: one record per batch and key.
 
     The same cleaning, latest-record choice and enrichment as ``build_silver``,
     with ``batch_col`` (such as the business date) added to the key, so every
     batch is built by one scan and one shuffle instead of one job per batch.
-    Output: ``batch_col`` and the silver columns without ``load_date``.
+    Output: ``batch_col``, the silver columns without ``load_date``, and those
+    cleaned feed columns named in ``keep``.
     """
     cleaned = clean_customer_lines(valid_lines, keep=[batch_col])
     latest = latest_per_key(cleaned, [batch_col, "cust_id"], silver_order())
     enriched = enrich_lookup(latest, silver_lookup, "country_code", ["country_name", "region"],
                              lookup_rows)
-    return enriched.select(batch_col, *SILVER_COLUMNS[:-1])
+    return enriched.select(batch_col, *SILVER_COLUMNS[:-1], *keep)
 
 
 def raw_latest_order() -> list[Column]:

@@ -111,6 +111,15 @@ def _with_digests(versions: DataFrame, spec: DimensionSpec) -> DataFrame:
     return versions.withColumn(spec.hash_column, F.coalesce(F.col(spec.hash_column), digest(spec)))
 
 
+def fill_added_columns(current: DataFrame, source: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Current versions with unknown values of the ``added`` columns taken from source rows that are otherwise equal."""
+    before = spec.with_(tracked=tuple(c for c in spec.tracked if c not in spec.added))
+    known = source.select(*spec.key, digest(before).alias("__before"), F.struct(*spec.added).alias("__added"))
+    return current.join(known, list(spec.key), "left").select(*[
+        F.when(F.col(c).isNull() & (F.col("__before") == digest(before)), F.col(f"__added.{c}")).otherwise(F.col(c)).alias(c)
+        if c in spec.added else c for c in spec.columns])
+
+
 def scd2_merge(dim: DataFrame, source: DataFrame, spec: DimensionSpec, run_ts: datetime,
                last_key: int | DataFrame, strict: bool = False) -> MergeResult:
     """Next dimension = history + carried + closed + opened versions.
@@ -122,6 +131,8 @@ def scd2_merge(dim: DataFrame, source: DataFrame, spec: DimensionSpec, run_ts: d
     ``tracking.last_surrogate_key``.
     """
     current, history = split_current_history(dim, spec)
+    if spec.added:
+        current = fill_added_columns(current, source, spec)
     matched = stored(judged_records(source.select(*spec.attributes), current, spec, strict).drop(spec.surrogate_key))
     changed = matched.where("__changed")
     kept = kept_versions(current, changed, spec, run_ts)
@@ -178,7 +189,7 @@ def _open_end_literal(spec: DimensionSpec) -> Column:
 
 
 __all__ = [
-    "MergeResult", "carry_forward", "expire_versions", "initial_load", "is_current",
+    "MergeResult", "carry_forward", "expire_versions", "fill_added_columns", "initial_load", "is_current",
     "kept_versions", "merge_by_parts", "null_open_end", "open_versions", "scd2_merge",
     "stamp_open_version", "undo_loads",
 ]

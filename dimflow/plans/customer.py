@@ -30,7 +30,7 @@ from dimflow.plans.layers import (
 from dimflow.sources.files import read_if_exists, read_table, scratch_root, stored
 from dimflow.sources.landing import land_lookup, lines_near, lines_with_files, refused_files, restrict_dates
 from dimflow.sources.store import DimensionStore, UncommittedRunError, read_dimension
-from dimflow.spec import CUSTOMER_SPEC, FEED_COLUMNS, OPEN_END, SILVER_COLUMNS, UTC
+from dimflow.spec import CUSTOMER_SPEC, FEED_COLUMNS, OPEN_END, SILVER_COLUMNS, UTC, DimensionSpec
 
 SPEC = CUSTOMER_SPEC
 SILVER_BY_DATE_SCHEMA = StructType(
@@ -445,10 +445,10 @@ def reverted_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- loads
 
-def _store(root: str, tables: CustomerTables | None) -> DimensionStore:
+def _store(root: str, tables: CustomerTables | None, spec: DimensionSpec = SPEC) -> DimensionStore:
     seed_dim = tables.dimension if tables else None
     seed_tracker = tables.tracker if tables else None
-    return DimensionStore(f"{root}/gold", SPEC, seed_dim, seed_tracker)
+    return DimensionStore(f"{root}/gold", spec, seed_dim, seed_tracker)
 
 
 def _load_batch(spark: SparkSession, tables: CustomerTables, root: str, store: DimensionStore,
@@ -523,17 +523,22 @@ def layer_counts(spark: SparkSession, folder: str, business_date: date = DEFAULT
 
 
 def replay_deliveries_in_order(spark: SparkSession, folder: str, root: str | None = None,
-                               dates: Sequence[date] | None = None) -> DataFrame:
-    """Load each business date in turn into the existing dimension, committing each."""
+                               dates: Sequence[date] | None = None, spec: DimensionSpec = SPEC) -> DataFrame:
+    """Load each business date in turn into the existing dimension, committing each.
+
+    Columns that ``spec`` tracks beyond the usual ones are taken from the feed.
+    """
     tables = _tables(folder)
     root = root or scratch_root(spark)
-    store = _store(root, tables)
+    store = _store(root, tables, spec)
     # Every date's silver rows from one scan of the feed, stored by date; each
     # load then reads only its own date's folder. A rerun on the same root
     # skips the dates already committed.
     by_date = f"{root}/silver_by_date-{uuid.uuid4().hex[:12]}"
-    feed_batches(spark, folder, dates).drop("run_ts").write.partitionBy("business_date").parquet(by_date)
-    staged = spark.read.schema(SILVER_BY_DATE_SCHEMA).parquet(by_date)
+    batches = feed_batches(spark, folder, dates, spec.added).drop("run_ts")
+    batches.write.partitionBy("business_date").parquet(by_date)
+    schema = StructType([*[StructField(c, StringType()) for c in spec.added], *SILVER_BY_DATE_SCHEMA])
+    staged = spark.read.schema(schema).parquet(by_date)
     done = set(store.committed_batches(spark))
     for d in dates or business_dates(spark, tables):
         batch_id = f"date-{d.isoformat()}"
@@ -541,10 +546,21 @@ def replay_deliveries_in_order(spark: SparkSession, folder: str, root: str | Non
             continue
         batch = (staged.where(F.col("business_date") == F.lit(d)).drop("business_date")
                  .withColumn("load_date", ts_literal(run_time(d))))
-        gold_load(spark, batch, store, run_time(d), SPEC, batch_id=batch_id)
+        gold_load(spark, batch, store, run_time(d), spec, batch_id=batch_id)
     return store.read(spark)
 
 
+def track_another_attribute(spark: SparkSession, folder: str, root: str | None = None,
+                            dates: Sequence[date] | None = None) -> DataFrame:
+    """Load each business date while the dimension starts to track ``country_code``.
+
+    A customer's code is filled in when it is first delivered; only later
+    changes of it open a version.
+    """
+    spec = SPEC.with_(tracked=(*SPEC.tracked, "country_code"), added=("country_code",))
+    return replay_deliveries_in_order(spark, folder, root, dates, spec)
+
+
 def load_all_deliveries_at_once(spark: SparkSession, folder: str, root: str | None = None,
                                 run_ts: datetime = ALL_DATES_RUN) -> DataFrame:
     tables = _tables(folder)
@@ -569,14 +585,15 @@ def resume_interrupted_load(spark: SparkSession, folder: str, business_date: dat
     return store.read(spark)
 
 
-def feed_batches(spark: SparkSession, folder: str, dates: Sequence[date] | None = None) -> DataFrame:
+def feed_batches(spark: SparkSession, folder: str, dates: Sequence[date] | None = None,
+                 keep: Sequence[str] = ()) -> DataFrame:
     """Silver rows of every business date at once, tagged with date and run time.
 
     The same cleaning, deduplication and enrichment as ``silver``, with the
     business date added to the deduplication key.
     """
     lookup, rows = silver_lookup(spark, folder)
-    batches = clean.build_silver_batches(valid_lines(spark, folder, dates), lookup, "business_date", rows)
+    batches = clean.build_silver_batches(valid_lines(spark, folder, dates), lookup, "business_date", rows, keep)
     return batches.withColumn("run_ts", nightly_run_ts("business_date"))
 
 

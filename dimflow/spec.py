@@ -7,7 +7,7 @@ customer dimension is just one instance (``CUSTOMER_SPEC``).
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 UTC = timezone.utc
@@ -25,7 +25,9 @@ class DimensionSpec:
     version (in digest order), and ``carried`` the columns copied from the
     source without ever opening a version (such as a source change time).
     ``open_end`` is the ``valid_to`` of open versions; ``None`` leaves it NULL.
-    ``hash_column`` stores each version's digest when set.
+    ``hash_column`` stores each version's digest when set. ``added`` names
+    tracked columns that joined a dimension in use: a merge fills them in where
+    they are unknown instead of opening a version.
     """
 
     key: tuple[str, ...]
@@ -42,7 +44,7 @@ class DimensionSpec:
     hash_column: str | None = None
     table_name: str = "dimension"
     source_time: str | None = None
-    extra: tuple[str, ...] = field(default=())
+    added: tuple[str, ...] = ()
 
     @property
     def attributes(self) -> tuple[str, ...]:
