@@ -96,6 +96,41 @@ def test_blocks_reach_aliases_unless_allowed(spark):
     assert (got[1].host, got[1].path, got[1].rule, got[5].host) == ("a.bad.com", "/x", "bad.com/", "")
 
 
+def test_licenses_that_share_wordings_are_told_apart(spark):
+    conditions = ["Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+                  "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+                  "disclaimer in the documentation and/or other materials provided with the distribution.",
+                  "Neither the name of Example Ltd. nor the names of its contributors may be used to endorse or promote products "
+                  "derived from this software without specific prior written permission."]
+    opening = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+               "following conditions are met:")
+    gnu = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the "
+           "Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    isc = ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+           "provided that the above copyright notice and this permission notice appear in all copies.")
+    texts = {
+        "BSD": opening,
+        "BSD-2-Clause": "\n".join([opening, *[f" {i}. {c}" for i, c in enumerate(conditions[:2], 1)]]),
+        "BSD-3-Clause": "\n".join([opening, *[f" * {c}" for c in conditions]]),
+        "GPL-2.0-or-later": textwrap.fill(gnu.format("program", "General Public License", 2), 60, initial_indent="# ", subsequent_indent="# "),
+        "LGPL-2.1-or-later": gnu.format("library", "Lesser General Public License", 2.1),
+        "AGPL-3.0-or-later": gnu.format("program", "Affero General Public License", 3), "ISC": isc}
+    docs = spark.createDataFrame([(i, f"Some words before.\n\n{text}\n\nAnd after.") for i, text in enumerate(texts.values())],
+                                 "doc_id long, text string")
+    assert [(r.doc_id, r.line, r.license) for r in find_licenses(docs).orderBy("doc_id").collect()] == [
+        (i, 2, name) for i, name in enumerate(texts)]
+
+
+def test_a_template_of_ones_own_is_found_in_spite_of_changed_words(spark):
+    own = "Members of the reading circle may copy these pages for their friends but never sell them to anybody at fairs"
+    words = own.split()
+    # Every fifth word at most differs, wherever the changes lie.
+    changed = [" ".join("other" if i % 6 == shift and i < 18 else w for i, w in enumerate(words)) for shift in range(6)]
+    docs = spark.createDataFrame(list(enumerate([own, *changed, " ".join(reversed(words))])), "doc_id long, text string")
+    rows = find_licenses(docs, templates={"circle": [own]}).collect()
+    assert {(r.doc_id, r.license) for r in rows} == {(i, "circle") for i in range(7)}
+
+
 def test_license_versions_are_told_apart(spark):
     lines = ["intro\nThis work is licensed under the GNU General Public License, version 3.",
              "This work is licensed under the GNU General Public License, version 2.",
