@@ -9,6 +9,11 @@ the whole hash, but leaves subsets that hold none of the changed terms alone.
 Subsets come in four densities, so that short and long texts each have subsets
 that hold about one of their terms.
 
+Near copies of one text say little about how common a term is. So a term that
+lies above the band is counted again by different beginnings: documents whose
+smallest hash of three successive words is the same, as it is for most copies,
+count once. A text that a third of all rows repeat keeps its own terms.
+
 A term has to occur in a thousandth of all documents to be in the lexicon, so
 the lexicon has at most a thousand times as many terms as an average document,
 however large the corpus. It is kept as a bitmap of fixed size.
@@ -20,9 +25,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimflow.llm.bitmaps import bitmap, let, may_hold, words_of
+from dimflow.sources.files import stored
 
 RARE, COMMON = 1 / 1000, 1 / 10  # shares of documents that bound the band
 BITS = 23
+COMMON_BITS = 18
 SUBSETS = 16  # of each density
 DENSITIES = 4  # a quarter of the lexicon, a sixteenth, and so on
 WIDTH = 4  # hexadecimal digits of a subset's hash
@@ -34,14 +41,31 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.transform(words_of(text), lambda w: F.xxhash64(w)))
 
 
+def _signature(text: Column) -> Column:
+    """The smallest hash of three successive words, which near copies mostly share; NULL without words."""
+    return let(words_of(text), lambda words: F.array_min(F.transform(
+        words, lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)))))
+
+
 def band_lexicon(docs: DataFrame, text_column: str = "text", rare: float = RARE, common: float = COMMON) -> Column:
-    """The terms that occur in a share of all documents between ``rare`` and ``common``.
+    """The terms that occur in a share of all documents between ``rare`` and ``common``, near copies counted once.
 
     Add it to a table as a column before ``fingerprint`` uses it.
     """
+    text = F.col(text_column)
     total = docs.agg(F.count("*")).scalar()
-    counts = docs.select(F.explode(_terms(F.col(text_column))).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
-    return bitmap(counts.where((F.col("n") >= rare * total) & (F.col("n") <= common * total)), "term", BITS)
+    counts = docs.select(F.explode(_terms(text)).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
+    frequent = stored(counts.where(F.col("n") >= rare * total).withColumn("above", F.col("n") > common * total))
+
+    # Few terms lie above the band: at most ten times as many as a document has. The NULL term counts all documents.
+    above = frequent.where("above").select("term")
+    held = F.filter(_terms(text), lambda term: may_hold(F.col("above"), term, COMMON_BITS))
+    spread = stored(docs.withColumn("above", bitmap(above, "term", COMMON_BITS))
+                    .select(_signature(text).alias("signature"), F.explode(F.array_append(held, F.lit(None))).alias("term"))
+                    .groupBy("term").agg(F.approx_count_distinct("signature").alias("n")))
+    texts = spread.where("term IS NULL").agg(F.max("n")).scalar()
+    copied = spread.where(F.col("n") <= common * texts).select("term").join(above, "term", "left_semi")
+    return bitmap(frequent.where("NOT above").select("term").unionByName(copied), "term", BITS)
 
 
 def _short(terms: Column) -> Column:
