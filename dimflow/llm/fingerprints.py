@@ -61,7 +61,8 @@ def band_lexicon(docs: DataFrame, text_column: str = "text", rare: float = RARE,
     above = frequent.where("above").select("term")
     held = F.filter(_terms(text), lambda term: may_hold(F.col("above"), term, COMMON_BITS))
     spread = stored(docs.withColumn("above", bitmap(above, "term", COMMON_BITS))
-                    .select(_signature(text).alias("signature"), F.explode(F.array_append(held, F.lit(None))).alias("term"))
+                    .select(_signature(text).alias("signature"), F.array_append(held, F.lit(None)).alias("terms"))
+                    .select("signature", F.explode("terms").alias("term"))
                     .groupBy("term").agg(F.approx_count_distinct("signature").alias("n")))
     texts = spread.where("term IS NULL").agg(F.max("n")).scalar()
     copied = spread.where(F.col("n") <= common * texts).select("term").join(above, "term", "left_semi")
