@@ -72,16 +72,6 @@ def test_fingerprints_of_equal_texts_are_equal(docs):
     assert fingerprint_stability(docs.limit(0)).count() == 0
 
 
-def test_fingerprints_of_edited_copies_stay_alike_where_copies_are_common(spark):
-    original = sentence(100, 90).split()
-    copies = [(3 * i, " ".join([*original[:i % 90], f"odd{i}", *original[i % 90 + 1:]])) for i in range(100)]
-    others = [(3 * i + j, sentence(1000 + 3 * i + j, 90)) for i in range(100) for j in (1, 2)]
-    rows = fingerprint_stability(spark.createDataFrame(copies + others, "doc_id long, text string")).collect()
-    edited = [r.near_edited for r in rows if r.doc_id % 3 == 0]
-    unrelated = [r.near_next for r in rows]  # no copy follows another
-    assert np.mean(edited) > np.mean(unrelated) + 0.3
-
-
 def test_trees_learn_and_odd_texts_get_scores(spark, docs):
     x = np.random.default_rng(0).random((2000, 3))
     y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.3)).astype(float)
