@@ -10,6 +10,7 @@ from dimflow.operators.scd2 import scd2_merge
 from dimflow.plans import customer
 from dimflow.spec import CUSTOMER_SPEC
 from tests.rows import dim, ts, version
+from tests.test_plans import plan_of
 
 SPEC = CUSTOMER_SPEC.with_(tracked=(*CUSTOMER_SPEC.tracked, "country_code"), added=("country_code",))
 
@@ -37,6 +38,15 @@ def test_a_new_column_is_filled_in_first_and_opens_versions_later(spark):
     assert {(r.country_code, r.current_flag) for r in renamed.where("cust_id = 'c'").collect()} == {(None, "N"), ("CC", "Y")}
 
 
+def test_filling_in_a_column_joins_the_dimension_no_more_often_than_a_usual_merge(spark):
+    versions = dim(spark, [version(1, "a"), version(2, "b")]).withColumn("country_code", F.lit(None).cast("string"))
+    source = versions.withColumn("country_code", F.lit("AA")).select(*SPEC.attributes)
+    usual = scd2_merge(versions, source, CUSTOMER_SPEC, ts(2026, 1, 1), 2).kept
+    filled = scd2_merge(versions, source, SPEC, ts(2026, 1, 1), 2).kept
+    joins = [plan_of(df, "simple").count("Join") for df in (usual, filled)]
+    assert joins[0] == joins[1] > 0
+
+
 def test_the_new_column_alone_opens_no_version_in_the_first_load(spark, small, scratch):
     days = [date(2026, 1, 1)]
     usual = customer.replay_deliveries_in_order(spark, small, f"{scratch}/usual", days)
