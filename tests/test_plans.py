@@ -9,12 +9,12 @@ from datetime import date
 
 import pytest
 
-from dimflow.operators import changes, scd2
+from dimflow.operators import changes, quality, relational, scd2
 from dimflow.operators.clean import build_silver, clean_lookup
 from dimflow.plans import customer
 from dimflow.spec import CUSTOMER_SPEC as SPEC
 from tests.conftest import data_dir
-from tests.rows import line, lines, lookup, ts
+from tests.rows import dim, line, lines, lookup, ts, version
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas",
                 "MapInPandas", "MapInArrow")
@@ -114,3 +114,30 @@ def test_a_merge_leaves_nothing_cached(spark, small):
     before = spark.sparkContext._jsc.getPersistentRDDs().size()
     customer.merge_stats(spark, small).collect()
     assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
+
+
+def test_few_keys_are_broadcast_whatever_the_size_of_their_table(spark, scratch, monkeypatch):
+    spark.range(1000).write.parquet(f"{scratch}/keys")
+    rows, few = spark.range(50), spark.read.parquet(f"{scratch}/keys").where("id < 10")
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        assert "BroadcastHashJoin" in plan_of(relational.exclude_keys(rows, relational.small_side(few), ["id"]), "simple")
+        monkeypatch.setattr(relational, "BROADCAST_KEYS", 9)
+        assert "BroadcastHashJoin" not in plan_of(relational.exclude_keys(rows, relational.small_side(few), ["id"]), "simple")
+    finally:
+        spark.conf.set(key, before)
+
+
+def test_the_gate_shuffles_surrogate_keys_in_blocks(spark):
+    # Made-up versions: keys 1 to 640, -1, one missing, one that comes three times.
+    rows = [version(k, f"c{i}") for i, k in enumerate([*range(1, 641), -1, None, 7, 7])]
+    versions = dim(spark, rows)
+    found = quality.check_metrics(versions, SPEC)
+    assert "shiftright(" in plan_of(found, "simple")
+    row = found.first().asDict()
+    assert (row["rows"], row["max_key"], row[quality.MULTIPLE_CURRENT]) == (644, 640, 0)
+    assert quality.violation_counts(row, versions, SPEC)[quality.DUPLICATE_SK] == 1
+    unique = versions.where("customer_sk <> 7 OR customer_sk IS NULL")
+    assert quality.check_metrics(unique, SPEC).first()[quality.DUPLICATE_SK] == 0
