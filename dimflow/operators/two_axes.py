@@ -15,8 +15,13 @@ from pyspark.sql import functions as F
 
 from dimflow.functions.time import ts_literal
 from dimflow.operators.changes import digest
+from dimflow.operators.relational import exclude_keys, keep_keys, small_side
+from dimflow.sources.files import stored
 from dimflow.spec import DimensionSpec
 
+# States of one key above which its history is worked out by several tasks.
+LARGE_KEY = 5_000
+
 
 def known_states(records: DataFrame, key: str, time: str, delivered: str, values: Sequence[str]) -> DataFrame:
     """(``key``, ``time``, ``values``, known_from, known_until): the state at each time, while it was held for true.
@@ -32,18 +37,31 @@ def known_states(records: DataFrame, key: str, time: str, delivered: str, values
                     F.lead(delivered).over(so_far).alias("known_until")))
 
 
-def two_axis_history(states: DataFrame, spec: DimensionSpec, time: str) -> DataFrame:
+def two_axis_history(states: DataFrame, spec: DimensionSpec, time: str, large: int = LARGE_KEY) -> DataFrame:
     """Versions with valid_from and valid_to, each with the deliveries known_from (first) to known_until (excluded).
 
-    ``states`` comes from ``known_states``. Work and memory for a key grow with
-    its states times the deliveries that changed them, not with its records.
+    ``states`` comes from ``known_states`` and should be a stored table. Work for
+    a key grows with its states times the deliveries that changed them, not with
+    its records. One task works out a key's whole history, or one delivery's
+    part of it if the key has over ``large`` states, as a shared guest account may.
     """
     keys = list(spec.key)
+    many = small_side(stored(states.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > large).select(*keys)))
+    usual = _held_states(exclude_keys(states, many, keys), keys)
+    spread = _held_states(keep_keys(states, many, keys), keys).repartition(*keys, "at")
+    return _versions(usual, spec, time).unionByName(_versions(spread, spec, time))
+
+
+def _held_states(states: DataFrame, keys: list[str]) -> DataFrame:
+    """Each state once for every delivery ``at`` which it was held for true, of those that changed its key."""
     in_order = Window.partitionBy(*keys).orderBy("at")
     deliveries = states.select(*keys, F.col("known_from").alias("at")).distinct().select(
         *keys, "at", F.row_number().over(in_order).alias("number"), F.lead("at").over(in_order).alias("next"))
-    held = states.join(deliveries, keys).where("known_from <= at AND (known_until IS NULL OR at < known_until)")
+    return states.join(deliveries, keys).where("known_from <= at AND (known_until IS NULL OR at < known_until)")
 
+
+def _versions(held: DataFrame, spec: DimensionSpec, time: str) -> DataFrame:
+    keys = list(spec.key)
     within = Window.partitionBy(*keys, "at").orderBy(time)
     opened = (held.withColumn("digest", digest(spec)).withColumn("before", F.lag("digest").over(within))
               .where("before IS NULL OR digest <> before")

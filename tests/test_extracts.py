@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 import pytest
@@ -15,6 +16,7 @@ from dimflow.plans import corrections, extracts, insights
 from dimflow.spec import CUSTOMER_SPEC, DimensionSpec
 from tests.compare import diff, duck
 from tests.rows import dim, ts, version
+from tests.test_plans import plan_of
 
 JOBS = [(extracts, "build_master_customers"), (extracts, "anonymised_customer_extract"), (insights, "new_value_formats"),
         (corrections, "bitemporal_customer_history")]
@@ -53,18 +55,29 @@ def test_only_formats_new_to_their_column_are_reported(spark):
     assert got == {(2, "a", "9/9/9", 2, "03/04/2026"), (2, "b", "a9", 1, "x9"), (3, "b", "", 1, "")}
 
 
-def test_a_late_record_ends_what_was_known(spark):
+@pytest.mark.parametrize("large", [0, 100])
+def test_a_late_record_ends_what_was_known(spark, large):
     spec = DimensionSpec(key=("id",), surrogate_key="sk", tracked=("city",), open_end=ts(9999, 1, 1))
     one, two, three = date(2026, 1, 1), date(2026, 1, 2), date(2026, 1, 3)
     records = spark.createDataFrame(
         [("a", ts(2025, 1, 1), one, "X"), ("a", ts(2025, 3, 1), one, "Y"), ("a", ts(2025, 3, 1), two, "Y"),
          ("a", ts(2025, 2, 1), three, "Z")], "id string, t timestamp, day date, city string")
     got = {(r.city, r.valid_from.month, r.valid_to.year, r.valid_to.month, r.known_from, r.known_until)
-           for r in two_axis_history(known_states(records, "id", "t", "day", ["city"]), spec, "t").collect()}
+           for r in two_axis_history(known_states(records, "id", "t", "day", ["city"]), spec, "t", large).collect()}
     assert got == {("X", 1, 2025, 3, one, three), ("Y", 3, 9999, 1, one, None), ("X", 1, 2025, 2, three, None),
                    ("Z", 2, 2025, 3, three, None)}
 
 
+def test_the_history_of_a_large_key_is_dealt_out_by_delivery(spark):
+    spec = DimensionSpec(key=("id",), surrogate_key="sk", tracked=("city",), open_end=ts(9999, 1, 1))
+    # Made-up records of one shared account, each of another time.
+    records = spark.range(300).selectExpr("IF(id < 0, 'other', 'guest') AS id", "timestamp_seconds(id) AS t", "date_add(DATE '2026-01-01', CAST(id % 3 AS INT)) AS day",
+                                          "CAST(id AS STRING) AS city")
+    history = two_axis_history(known_states(records, "id", "t", "day", ["city"]), spec, "t", 200)
+    assert re.search(r"hashpartitioning\(id#\d+, at#\d+", plan_of(history, "simple"))
+    assert history.where("known_until IS NULL").count() == 300
+
+
 def test_amounts_count_where_customers_lived_and_where_they_live(spark):
     versions = dim(spark, [version(1, "a", "N", ts(2025, 1, 1), ts(2025, 2, 10), region="North"),
                            version(2, "a", "Y", ts(2025, 2, 10), region="South")])
