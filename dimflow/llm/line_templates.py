@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from dimflow.llm.copy_groups import copy_groups, sketch
+from dimflow.llm.copy_groups import copy_groups, sketches
 from dimflow.sources.files import stored
 
 DOCUMENTS = 10  # different documents that make a template recurring
@@ -35,12 +35,13 @@ FIXED_SHARE = 0.7
 BROADCAST = 1_000_000  # rows of a few numbers each
 
 FIELD = "<*>"
+_DIGIT = re.compile("[0-9]")
 _WITH_DIGIT = re.compile(r"(?<!\S)[^\s0-9]*+[0-9]\S*")
 
 
 def line_tokens(line: str) -> list[str]:
     """The tokens of a line, each one with a digit as an open field."""
-    return _WITH_DIGIT.sub(FIELD, line).split()
+    return (_WITH_DIGIT.sub(FIELD, line) if _DIGIT.search(line) else line).split()
 
 
 def _hash(text: str) -> int:
@@ -51,12 +52,12 @@ def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For every line of a text: its leaf and its own hash, both 0 without a fixed token; and the text's sketch."""
     for batch in batches:
         rows = []
-        for row, copy, text in zip(batch["__row"], batch["copy"], batch["text"]):
+        for row, copy, text, own in zip(batch["__row"], batch["copy"], batch["text"], sketches(batch["text"])):
             parsed = [line_tokens(line) for line in text.split("\n")]
-            parsed = [t if set(t) != {FIELD} else [] for t in parsed]
+            parsed = [t if t.count(FIELD) < len(t) else [] for t in parsed]
             leaf = np.array([_hash(f"{len(t)} {' '.join(t[:LEADING])}") if t else 0 for t in parsed], dtype=np.uint64)
             code = np.array([_hash(" ".join(t)) if t else 0 for t in parsed], dtype=np.uint64)
-            rows.append((row, copy, leaf.view(np.int64), code.view(np.int64), *sketch(text)))
+            rows.append((row, copy, leaf.view(np.int64), code.view(np.int64), *own))
         yield pd.DataFrame(rows, columns=["__row", "copy", "leaf", "code", "bands", "values"])
 
 

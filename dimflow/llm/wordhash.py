@@ -8,9 +8,12 @@ characters. Hashes depend on the words alone, never on the process.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 
 _LONGEST = 1 << 12  # positions inside a word repeat their weight after this many bytes
+_BLOCK = 1 << 16  # bytes of short texts that are hashed together
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -40,28 +43,48 @@ def lowered_bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "replace").lower(), dtype=np.uint8)
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """One 64-bit hash for each word of the text, in order."""
-    raw = lowered_bytes(text)
-    if not len(raw):
-        return np.empty(0, dtype=np.uint64)
+def _words(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of lowered bytes starts, and its hash."""
     space = _SPACE[raw]
     first = ~space
     first[1:] &= space[:-1]
     starts = np.flatnonzero(first)
     if not len(starts):
-        return np.empty(0, dtype=np.uint64)
+        return starts, np.empty(0, dtype=np.uint64)
     place = np.arange(len(raw))
-    inside = place - np.maximum.accumulate(np.where(first, place, 0))
-    return mix(np.add.reduceat(_CODE[raw] * _WEIGHT[inside % _LONGEST], starts))
+    inside = place - np.maximum.accumulate(place * first)
+    return starts, mix(np.add.reduceat(_CODE[raw] * _WEIGHT[inside & (_LONGEST - 1)], starts))
 
 
-def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
-    """Sorted distinct hashes of ``width`` consecutive words.
+def word_hashes(text: str | None) -> np.ndarray:
+    """One 64-bit hash for each word of the text, in order."""
+    return _words(lowered_bytes(text))[1]
 
-    A text of fewer words has one shingle, its whole sequence; a text without
-    words has none.
+
+def word_hash_blocks(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The word hashes of all texts in order, block by block, with the bounds of each text's words in its block.
+
+    Array steps on one short text take longer to call than to run, so a block
+    holds as many texts as fill it.
     """
+    block, size = [], 0
+    for text in texts:
+        block.append((text or "").encode("utf-8", "replace"))
+        size += len(block[-1]) + 1
+        if size >= _BLOCK:
+            yield _hash_block(block)
+            block, size = [], 0
+    if block:
+        yield _hash_block(block)
+
+
+def _hash_block(block: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    starts, words = _words(np.frombuffer(b"\n".join(block).lower(), dtype=np.uint8))
+    return words, np.searchsorted(starts, np.cumsum([0, *(len(raw) + 1 for raw in block)]))
+
+
+def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of every ``width`` consecutive words, in order; of the whole sequence, if it is shorter."""
     if not len(words):
         return words
     used = min(width, len(words))
@@ -69,4 +92,14 @@ def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
     total = np.zeros(count, dtype=np.uint64)
     for k in range(used):
         total += words[k:k + count] * _PLACE[k]
-    return np.unique(mix(total))
+    return mix(total)
+
+
+def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
+    """Sorted distinct hashes of ``width`` consecutive words.
+
+    A text of fewer words has one shingle, its whole sequence; a text without
+    words has none.
+    """
+    shingles = np.sort(shingle_hashes(words, width))  # faster here than np.unique, which hashes first
+    return shingles[np.append(True, shingles[1:] != shingles[:-1])] if len(shingles) else shingles

@@ -296,3 +296,14 @@ def test_sketches_group_near_copies_alone():
     others = [sketch(sentence(i, 400))[1] for i in range(100, 140)]
     assert min((a == values[0]).mean() for a in values) > AGREE > max((a == values[0]).mean() for a in others)
     assert len(sketch(" \n")[0]) == 0
+
+
+def test_short_texts_are_hashed_together_with_the_sketches_they_have_alone(monkeypatch):
+    from dimflow.llm import copy_groups, wordhash
+    texts = ["", " \n", "one", "one two three four", *[sentence(i, 1 + i % 40) for i in range(500)], sentence(7, 20_000), "é\x00 Z"]
+    alone = [copy_groups.sketch(text) for text in texts]
+    passes, words = [], wordhash._words
+    monkeypatch.setattr(wordhash, "_words", lambda raw: passes.append(len(raw)) or words(raw))
+    together = list(copy_groups.sketches(texts))
+    assert len(passes) < 5 and len(together) == len(texts)
+    assert all(np.array_equal(a, b) for one, other in zip(alone, together) for a, b in zip(one, other))
