@@ -23,13 +23,14 @@ END = datetime(9000, 1, 1, tzinfo=UTC)
 
 
 def sessions(events: DataFrame, idle: str = IDLE) -> DataFrame:
-    """One row per session of a user, which ends when ``idle`` has passed without an event.
+    """One row per session of a user; an event that comes ``idle`` after the last one, or later, opens the next.
 
     Works on a table and on a stream with a watermark. ``events`` counts
     distinct event ids, so repeated rows don't matter. Events without a time
     belong to no session.
     """
-    return (events.groupBy("user_id", F.session_window("ts", idle).alias("window"))
+    # Spark joins events exactly one gap apart, so the gap is the last microsecond before ``idle``.
+    return (events.groupBy("user_id", F.session_window("ts", f"{idle} -1 microseconds").alias("window"))
             .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
                  F.size(F.collect_set("event_id")).cast("long").alias("events"))
             .select("user_id", "session_start", "session_end", "events"))
@@ -38,7 +39,8 @@ def sessions(events: DataFrame, idle: str = IDLE) -> DataFrame:
 def run_sessions(spark: SparkSession, arrivals: str, out: str, checkpoint: str, idle: str = IDLE,
                  delay: str = "0 seconds") -> None:
     """Take every event file that arrived since the last run, write the sessions that closed, then stop."""
-    events = spark.readStream.schema(EVENTS).parquet(arrivals).withWatermark("ts", delay)
+    # The extra millisecond keeps a session open until more than ``idle`` has passed.
+    events = spark.readStream.schema(EVENTS).parquet(arrivals).withWatermark("ts", f"{delay} 1 millisecond")
     (sessions(events, idle).writeStream.format("parquet").outputMode("append").option("path", out)
      .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
 
